@@ -10,13 +10,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Stands in for a NULL key part: a control character that feed text does not contain.
+NULL_MARKER = "\u0001"
+
+
 def hash_key(*cols: Column | str) -> Column:
     """Hex MD5 of the '|'-joined parts; a stable text identifier.
 
-    A NULL part is written as a control-character marker that feed text does not contain, so NULL and ''
-    give different keys.
+    A NULL part is written as `NULL_MARKER`, so NULL and '' give different keys.
     """
-    parts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit("\\N\u0000")) for c in cols]
+    parts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit(NULL_MARKER)) for c in cols]
     return F.md5(F.concat_ws("|", *parts))
 
 
