@@ -190,15 +190,8 @@ def active_day_gaps(typed: DataFrame) -> DataFrame:
 
 # Order of rows sharing a timestamp when finding the previous transaction:
 # transaction ID first, then the remaining fields so corrections order stably.
-GAP_TIE_BREAK = [
-    F.col("transaction_id").asc_nulls_last(),
-    F.col("amount_usd").asc_nulls_last(),
-    F.col("counterparty_id").asc_nulls_last(),
-    F.col("counterparty_name").asc_nulls_last(),
-    F.col("counterparty_country_standardized").asc_nulls_last(),
-    F.col("channel").asc_nulls_last(),
-    F.col("direction").asc_nulls_last(),
-]
+GAP_TIE_BREAK = ("transaction_id", "amount_usd", "counterparty_id", "counterparty_name",
+                 "counterparty_country_standardized", "channel", "direction")
 
 
 def add_velocity_and_gaps(typed: DataFrame, window_days: int = VELOCITY_WINDOW_DAYS) -> DataFrame:
@@ -221,7 +214,7 @@ def add_velocity_and_gaps(typed: DataFrame, window_days: int = VELOCITY_WINDOW_D
     rows = with_window_buckets(with_gaps, "_us", width)
     frame = Window.partitionBy("account_id", "_bucket").orderBy("_us").rangeBetween(-width, 0)
     first_of_day = Window.partitionBy("account_id", "_bucket", "transaction_date").orderBy(
-        "_us", *GAP_TIE_BREAK
+        "_us", *[F.col(c).asc_nulls_last() for c in GAP_TIE_BREAK]
     )
     out = (
         rows.withColumn("rolling_7day_txn_sum", F.coalesce(F.sum("amount_usd").over(frame), F.lit(0).cast("decimal(28,2)")))

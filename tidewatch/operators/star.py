@@ -288,7 +288,7 @@ def excluded_orphan_alerts(alerts: DataFrame, dim_account_df: DataFrame, run_ts:
 
 FACT_ALERT_COLUMNS = ["alert_key", "account_key", "account_id", "rule_key", "rule_id", "date_key", "alert_date",
                       "disposition_date_key", "disposition_date", "geo_key", "country", "risk_score",
-                      "alert_to_sar_flag", "is_sla_overdue_flag", "time_to_disposition_days"]
+                      "alert_to_sar_flag", "is_sla_overdue_flag", "time_to_disposition_days", "disposition"]
 
 
 def fact_alerts(alerts: DataFrame, dim_account_df: DataFrame, rules: DataFrame, calendar: DataFrame,
@@ -317,6 +317,7 @@ def fact_alerts(alerts: DataFrame, dim_account_df: DataFrame, rules: DataFrame,
         (F.col("disposition") == "sar_filed").alias("alert_to_sar_flag"),
         (days > sla_days).alias("is_sla_overdue_flag"),
         days.cast("int").alias("time_to_disposition_days"),
+        "disposition",
     )
 
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.operators import cleanse, scoring
+from tidewatch.operators import cleanse, quality, scoring
 from tidewatch.plans.monitoring import monitoring_run
+from tidewatch.session import checkpoint_root
 
 
 def _run(spark: SparkSession, source_dir: str):
@@ -206,3 +207,130 @@ def fact_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_customer_risk_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-end customer risk snapshot."""
     return _run(spark, source_dir).fact_customer_risk_snapshot
+
+
+# ------------------------------------------------------------------ audit
+
+def gate_bronze_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 40 bronze-to-silver checks of the run, also appended to the shared check log."""
+    run = _run(spark, source_dir)
+    run.append_to_audit_log(audit_log_dir(spark), "gate_bronze_to_silver")
+    return run.gate_bronze_to_silver
+
+
+def gate_silver_to_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 47 silver-to-gold checks of the run, also appended to the shared check log."""
+    run = _run(spark, source_dir)
+    run.append_to_audit_log(audit_log_dir(spark), "gate_silver_to_gold")
+    return run.gate_silver_to_gold
+
+
+def dq_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checks per (stage, result) of one run, naming the checks that did not pass."""
+    run = _run(spark, source_dir)
+    return quality.summarize_run(run.gate_bronze_to_silver.unionByName(run.gate_silver_to_gold))
+
+
+def audit_log_dir(spark: SparkSession) -> str:
+    return f"{checkpoint_root(spark)}/tidewatch-audit/dq_results"
+
+
+# ------------------------------------------------------------------- KPIs
+
+def alert_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly transactions -> alerts -> SARs over the whole calendar."""
+    return _run(spark, source_dir).kpi("alert_funnel")
+
+
+def sla_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly SLA compliance of dispositions up to the monitoring date."""
+    return _run(spark, source_dir).kpi("sla_compliance")
+
+
+def disposition_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alerts and SARs per rule name."""
+    return _run(spark, source_dir).kpi("disposition_breakdown")
+
+
+def rule_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per rule: volume, false-positive and SAR rates, mean score and days."""
+    return _run(spark, source_dir).kpi("rule_performance")
+
+
+def structuring_detection_hit_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active accounts and those showing structuring."""
+    return _run(spark, source_dir).kpi("structuring_detection_hit_rate")
+
+
+def geo_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per counterparty country: transactions, alerts and alerts per 100 transactions."""
+    return _run(spark, source_dir).kpi("geo_risk_summary")
+
+
+def geo_region_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per region roll-up of the country summary."""
+    return _run(spark, source_dir).kpi("geo_region_summary")
+
+
+def segment_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of customers and alerts per rating and PEP segment."""
+    return _run(spark, source_dir).kpi("segment_concentration")
+
+
+def new_account_alert_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alerts per 100 accounts for new versus tenured accounts."""
+    return _run(spark, source_dir).kpi("new_account_alert_rate")
+
+
+def account_structuring_flag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per account with transactions: any structuring flag."""
+    return _run(spark, source_dir).kpi("account_structuring_flag")
+
+
+def alert_pep_flag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each alert with its current customer's PEP flag."""
+    return _run(spark, source_dir).kpi("alert_pep_flag")
+
+
+def account_alert_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of accounts with an alert, new versus tenured."""
+    return _run(spark, source_dir).kpi("account_alert_rate")
+
+
+def disposition_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count and share of alerts per disposition."""
+    return _run(spark, source_dir).kpi("disposition_mix")
+
+
+def publish_kpi_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Register the twelve KPI views and report each one's row count."""
+    return _run(spark, source_dir).publish_views()
+
+
+def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every dimension, fact and exclusion log; returns (table, row_count) per table."""
+    run = _run(spark, source_dir)
+    names = ["dim_date", "dim_geography", "dim_rule", "dim_watchlist", "excluded_watchlist_entities", "dim_customer",
+             "dim_account", "excluded_duplicate_accounts", "fact_transactions", "excluded_orphan_transactions",
+             "excluded_orphan_alerts", "fact_alerts", "fact_customer_risk_snapshot"]
+    return _table_counts({n: getattr(run, n) for n in names})
+
+
+def nightly_monitoring_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """End-to-end run: silver, gate 1, alerts, star schema, gate 2 and KPI views; resumable.
+
+    Returns the combined check results of both gates.
+    """
+    run = _run(spark, source_dir)
+    run.build_all(audit_log_dir(spark))
+    run.publish_views()
+    return run.gate_bronze_to_silver.unionByName(run.gate_silver_to_gold)
+
+
+def _table_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+             for n, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.config import AS_OF, DISPOSITION_SEED
-from tidewatch.operators import cleanse, rules, scoring, star
+from tidewatch.operators import cleanse, kpis, quality, rules, scoring, star
 from tidewatch.session import checkpoint_root
 from tidewatch.sources.storage import TableStore, list_dir
 from tidewatch.sources.tables import read_case_outcomes, read_feed_table
@@ -239,6 +239,82 @@ class MonitoringRun:
             self.fact_alerts, self.dim_account, self.dim_customer, self._prev("fact_customer_risk_snapshot")))
 
 
+    # --------------------------------------------------------------- audit
+    @property
+    def gate_bronze_to_silver(self) -> DataFrame:
+        return self._t("audit/gate_bronze_to_silver", lambda: quality.gate_bronze_to_silver(
+            self.raw("raw_customer"), self.raw("raw_account"), self.raw("raw_transactions"), self.raw("raw_watchlist"),
+            self.raw("raw_rule"), self.customers, self.customer_entity_map, self.accounts, self.watchlist,
+            self.high_risk_countries, self.transactions, self.run_ts))
+
+    @property
+    def gate_silver_to_gold(self) -> DataFrame:
+        names = ["transactions", "accounts", "customers", "watchlist", "dim_date", "dim_geography", "dim_rule",
+                 "dim_watchlist", "dim_customer", "dim_account", "fact_transactions", "fact_alerts",
+                 "fact_customer_risk_snapshot", "alert_candidates", "alerts", "structuring_hits",
+                 "rapid_movement_hits", "high_risk_country_hits", "ctr_hits", "excluded_watchlist_entities",
+                 "excluded_duplicate_accounts", "excluded_orphan_transactions"]
+
+        def build():
+            tables = {n: getattr(self, n) for n in names}
+            tables["raw_rule"] = self.raw("raw_rule")
+            return quality.gate_silver_to_gold(tables, self.run_ts, self.as_of)
+        return self._t("audit/gate_silver_to_gold", build)
+
+    def append_to_audit_log(self, log_dir: str, gate: str) -> None:
+        """Add this run's rows of `gate` to the shared append-only check log, once per run."""
+        results = getattr(self, gate)
+        run_name = self.store.root.rsplit("/", 1)[-1]
+        log = TableStore(self.spark, f"{log_dir.rstrip('/')}/run={run_name}")
+        log.table(f"gate={gate}", lambda: results)
+
+    # ----------------------------------------------------------------- KPIs
+    def kpi(self, name: str) -> DataFrame:
+        """One KPI over this run's star schema (lazy; the star tables are built on first use)."""
+        builders = {
+            "alert_funnel": lambda: kpis.alert_funnel(self.fact_transactions, self.fact_alerts, self.dim_date),
+            "sla_compliance": lambda: kpis.sla_compliance(self.fact_alerts, self.as_of),
+            "disposition_breakdown": lambda: kpis.disposition_breakdown(self.fact_alerts, self.dim_rule),
+            "rule_performance": lambda: kpis.rule_performance(self.fact_alerts, self.dim_rule),
+            "structuring_detection_hit_rate": lambda: kpis.structuring_detection_hit_rate(self.fact_transactions),
+            "geo_risk_summary": lambda: kpis.geo_risk_summary(self.fact_transactions, self.fact_alerts,
+                                                              self.dim_geography),
+            "geo_region_summary": lambda: kpis.geo_region_summary(self.kpi("geo_risk_summary")),
+            "segment_concentration": lambda: kpis.segment_concentration(self.dim_customer, self.dim_account,
+                                                                        self.fact_alerts),
+            "new_account_alert_rate": lambda: kpis.new_account_alert_rate(self.dim_account, self.fact_alerts),
+            "account_structuring_flag": lambda: kpis.account_structuring_flag(self.dim_account,
+                                                                              self.fact_transactions),
+            "alert_pep_flag": lambda: kpis.alert_pep_flag(self.fact_alerts, self.dim_account, self.dim_customer),
+            "account_alert_rate": lambda: kpis.account_alert_rate(self.dim_account, self.fact_alerts),
+            "disposition_mix": lambda: kpis.disposition_mix(self.alerts),
+        }
+        return builders[name]()
+
+    def publish_views(self) -> DataFrame:
+        return kpis.register_views(self.spark, {n: self.kpi(n) for n in kpis.KPI_VIEWS})
+
+    def build_all(self, audit_log_dir: str | None = None) -> None:
+        """Write every table of the run in dependency order; finished tables are skipped on resume."""
+        for stage in STAGES:
+            getattr(self, stage)
+        if audit_log_dir:
+            self.append_to_audit_log(audit_log_dir, "gate_bronze_to_silver")
+            self.append_to_audit_log(audit_log_dir, "gate_silver_to_gold")
+
+
+# Every stored table of a run, in an order where each one's inputs come first.
+STAGES = (
+    "customers_resolved", "customer_entity_map", "customers", "accounts", "watchlist", "high_risk_countries",
+    "typed_transactions", "transactions", "gate_bronze_to_silver", "rule_params", "structuring_hits",
+    "rapid_movement_hits", "high_risk_country_hits", "ctr_hits", "customer_base_risk", "ranked_accounts",
+    "alert_candidates", "alerts", "dim_date", "dim_geography", "dim_rule", "dim_watchlist",
+    "excluded_watchlist_entities", "dim_customer", "dim_account", "excluded_duplicate_accounts", "fact_transactions",
+    "excluded_orphan_transactions", "excluded_orphan_alerts", "fact_alerts", "fact_customer_risk_snapshot",
+    "gate_silver_to_gold",
+)
+
+
 _RUNS: dict[tuple, MonitoringRun] = {}
 
 
