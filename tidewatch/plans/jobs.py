@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.operators import cleanse, quality, scoring
+from tidewatch.operators import analytics, cases, cleanse, quality, scoring
 from tidewatch.plans.monitoring import monitoring_run
 from tidewatch.session import checkpoint_root
 
@@ -334,3 +334,140 @@ def _table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# -------------------------------------------------------------- analytics
+
+def orphan_transaction_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per account ID missing from the account master: orphan rows, dollars and date span."""
+    run = _run(spark, source_dir)
+    return analytics.orphan_transaction_summary(run.transactions, run.accounts)
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per load day: rows, late rows, unparseable event times and the largest lag."""
+    return analytics.late_arrival_report(_run(spark, source_dir).raw("raw_transactions"))
+
+
+def duplicate_record_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated keys in the raw feeds, exact re-sends told apart from conflicting versions."""
+    run = _run(spark, source_dir)
+    return analytics.duplicate_record_report({
+        "transactions": run.raw("raw_transactions"), "accounts": run.raw("raw_account"),
+        "customers": run.raw("raw_customer"),
+    })
+
+
+def customer_risk_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One investigator profile row per resolved customer."""
+    run = _run(spark, source_dir)
+    return analytics.customer_risk_profile(run.customers, run.customer_base_risk, run.accounts, run.transactions,
+                                           run.alert_candidates)
+
+
+def account_monthly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly inflow, outflow and counts per account."""
+    return analytics.account_monthly_activity(_run(spark, source_dir).transactions)
+
+
+def counterparty_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per counterparty: volume, accounts, countries, high-risk rows and name variants."""
+    return analytics.counterparty_exposure(_run(spark, source_dir).transactions)
+
+
+def watchlist_name_screen(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions whose normalized counterparty name equals a listed entity name."""
+    run = _run(spark, source_dir)
+    return analytics.watchlist_name_screen(run.transactions, run.watchlist)
+
+
+def watchlist_fuzzy_name_screen(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct counterparty names within 0.85 edit-distance similarity of a listed name."""
+    run = _run(spark, source_dir)
+    return analytics.watchlist_fuzzy_name_screen(run.transactions, run.watchlist)
+
+
+def below_threshold_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seeded sample of transactions just under each amount rule's threshold."""
+    run = _run(spark, source_dir)
+    return analytics.below_threshold_sample(run.transactions, run.rule_params)
+
+
+def first_counterparty_contact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each account's first transaction with each counterparty."""
+    return analytics.first_counterparty_contact(_run(spark, source_dir).transactions)
+
+
+def approx_distinct_counterparties(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct counterparties per account."""
+    return analytics.distinct_counterparties_per_account(_run(spark, source_dir).raw("raw_transactions"))
+
+
+def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate amount percentiles per channel and direction."""
+    return analytics.amount_quantiles(_run(spark, source_dir).transactions)
+
+
+def heavy_hitter_counterparties(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top 100 counterparties by row count."""
+    return analytics.heavy_hitter_counterparties(_run(spark, source_dir).raw("raw_transactions"))
+
+
+def approx_daily_active_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct active accounts and counterparties per day."""
+    return analytics.daily_active_accounts(_run(spark, source_dir).transactions)
+
+
+def daily_cash_aggregation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer cash days at or over the reporting threshold, split deposits flagged."""
+    run = _run(spark, source_dir)
+    return analytics.daily_cash_aggregation(run.transactions, run.ranked_accounts)
+
+
+def account_behavior_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account-months whose debit total departs sharply from the account's earlier months."""
+    return analytics.account_behavior_shift(analytics.account_monthly_activity(_run(spark, source_dir).transactions))
+
+
+def customer_rating_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Risk-rating history per customer from successive feed deliveries."""
+    return analytics.customer_rating_versions(_run(spark, source_dir).raw("raw_customer"))
+
+
+def transaction_row_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined raw transaction rows with their failed rules; the clean rows are stored beside them."""
+    run = _run(spark, source_dir)
+    checked = run.store.table("quality/transaction_rows_checked", lambda: analytics.validate_transaction_rows(
+        run.raw("raw_transactions"), run.accounts))
+    run.store.table("quality/transactions_clean", lambda: checked.where(F.col("reasons").isNull()).drop("reasons"))
+    quarantine = run.store.table("quality/transactions_quarantine", lambda: checked.where(F.col("reasons").isNotNull()))
+    return quarantine.select("transaction_id", "account_id", "load_timestamp", "reasons")
+
+
+# ------------------------------------------------------------------ cases
+
+def case_outcome_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Case outcomes per rule and opening month."""
+    return cases.case_outcome_summary(_run(spark, source_dir).case_outcomes)
+
+
+def investigator_workload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Closures per investigator and closing month."""
+    return cases.investigator_workload(_run(spark, source_dir).case_outcomes)
+
+
+def rule_threshold_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alert volume and SAR cases caught at candidate reporting thresholds."""
+    run = _run(spark, source_dir)
+    return cases.rule_threshold_sweep(spark, run.transactions, run.case_outcomes)
+
+
+def alert_case_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Generated alerts against case-management outcomes, per rule."""
+    run = _run(spark, source_dir)
+    return cases.alert_case_reconciliation(run.alert_candidates, run.case_outcomes)
+
+
+def case_backlog_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open investigation backlog by rule and age band."""
+    return cases.case_backlog_aging(_run(spark, source_dir).case_outcomes)
