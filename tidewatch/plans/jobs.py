@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.operators import analytics, cases, cleanse, quality, scoring
+from tidewatch.operators import analytics, cases, cleanse, graph, models, quality, scoring
 from tidewatch.plans.monitoring import monitoring_run
 from tidewatch.session import checkpoint_root
 
@@ -471,3 +471,42 @@ def alert_case_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame
 def case_backlog_aging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open investigation backlog by rule and age band."""
     return cases.case_backlog_aging(_run(spark, source_dir).case_outcomes)
+
+
+# ------------------------------------------------------------------ graphs
+
+def customer_link_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer records linked by ID number or name and birth date, as clusters."""
+    return graph.customer_link_components(_run(spark, source_dir).raw("raw_customer"))
+
+
+def counterparty_account_network(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account networks through shared non-hub counterparties."""
+    return graph.counterparty_account_network(_run(spark, source_dir).raw("raw_transactions"))
+
+
+def risk_propagation_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SAR risk spread to accounts sharing counterparties."""
+    run = _run(spark, source_dir)
+    sar = cases.clean_cases(run.case_outcomes).where(F.col("disposition") == "sar_filed").select("account_id")
+    return graph.risk_propagation_scores(run.raw("raw_transactions"), sar)
+
+
+# ------------------------------------------------------------------ models
+
+def alert_sar_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SAR probability per case from a model trained on closed, non-holdout cases."""
+    run = _run(spark, source_dir)
+    feats = run.store.table("models/case_features", lambda: models.case_features(
+        run.case_outcomes, run.transactions, run.ranked_accounts, run.customer_base_risk))
+    return models.sar_propensity(feats)
+
+
+def transaction_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unlabelled anomaly score per transaction against its account and peers."""
+    return models.transaction_anomaly_scores(_run(spark, source_dir).transactions)
+
+
+def account_peer_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Peer group per account from clustering monthly behaviour."""
+    return models.account_peer_groups(analytics.account_monthly_activity(_run(spark, source_dir).transactions))

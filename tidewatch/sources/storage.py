@@ -93,3 +93,18 @@ class TableStore:
 
     def has(self, name: str) -> bool:
         return name in self._cache or self.location(name) is not None
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` to a fresh folder under the shared checkpoint folder and read it back.
+
+    Unlike `checkpoint()`, the result carries no memory of the plan that made
+    it, so loops that feed each step's output into the next keep a plan of
+    constant size.
+    """
+    from tidewatch.session import checkpoint_root
+
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tidewatch-steps/{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
