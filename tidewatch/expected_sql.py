@@ -54,7 +54,11 @@ def expected_sql(name: str) -> str:
     _order(name, files, order)
     ctes = [f"{n} AS (\n{_body(files[n])}\n)" for n in order[:-1]]
     final = _body(files[name])
-    return ("WITH " + ",\n".join(ctes) + "\n" + final) if ctes else final
+    if not ctes:
+        return final
+    if final[:4].upper() == "WITH":
+        return "WITH " + ",\n".join(ctes) + ",\n" + final[4:].lstrip()
+    return "WITH " + ",\n".join(ctes) + "\n" + final
 
 
 def available() -> list[str]:

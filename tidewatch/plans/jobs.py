@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators import analytics, cases, cleanse, graph, models, quality, scoring
 from tidewatch.plans.monitoring import monitoring_run
+from tidewatch.streaming import arrivals
 from tidewatch.session import checkpoint_root
 
 
@@ -510,3 +511,46 @@ def transaction_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFram
 def account_peer_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Peer group per account from clustering monthly behaviour."""
     return models.account_peer_groups(analytics.account_monthly_activity(_run(spark, source_dir).transactions))
+
+
+# --------------------------------------------------------------- streaming
+
+def _arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals.arrivals(_run(spark, source_dir).raw("raw_transactions"))
+
+
+def streaming_ctr_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Threshold alerts raised as batches land, each (rule, transaction) once."""
+    return arrivals.threshold_alerts(_arrivals(spark, source_dir), _run(spark, source_dir).rule_params)
+
+
+def streaming_high_risk_country_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """High-risk counterparty alerts raised as batches land."""
+    run = _run(spark, source_dir)
+    return arrivals.high_risk_country_alerts(_arrivals(spark, source_dir), run.rule_params, run.high_risk_countries)
+
+
+def streaming_transaction_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deduplicated transactions, later corrections replacing earlier versions."""
+    return arrivals.latest_versions(_run(spark, source_dir).raw("raw_transactions"))
+
+
+def streaming_hourly_channel_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly counts and amounts per channel under a 2-day watermark."""
+    return arrivals.hourly_channel_volume(_arrivals(spark, source_dir))
+
+
+def streaming_rolling_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each on-time row's 7-day count and sum over rows that had arrived by its batch."""
+    return arrivals.streaming_rolling_velocity(_arrivals(spark, source_dir))
+
+
+def streaming_structuring_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Structuring clusters detected as batches land."""
+    return arrivals.streaming_structuring_alerts(_arrivals(spark, source_dir), _run(spark, source_dir).rule_params)
+
+
+def streaming_feed_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per arriving batch: rows and data defects."""
+    run = _run(spark, source_dir)
+    return arrivals.feed_quality_counts(_arrivals(spark, source_dir), run.accounts)
