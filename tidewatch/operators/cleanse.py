@@ -154,8 +154,11 @@ def high_risk_countries(watchlist: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- transactions
 
-def type_transactions(raw: DataFrame) -> DataFrame:
-    """Typed transactions: exact amounts and timestamps with flags, normalized codes."""
+def type_transactions(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Typed transactions: exact amounts and timestamps with flags, normalized codes.
+
+    Columns named in `keep` are passed through unchanged after the typed ones.
+    """
     amount = parse_amount(F.col("amount"))
     ts = parse_timestamp(F.col("transaction_timestamp"))
     return raw.select(
@@ -170,6 +173,7 @@ def type_transactions(raw: DataFrame) -> DataFrame:
         F.lower(F.trim("direction")).alias("direction"),
         ts.alias("transaction_timestamp"),
         flag_unparseable(F.col("transaction_timestamp"), ts).alias("is_txn_timestamp_unparseable"),
+        *(keep or []),
     )
 
 

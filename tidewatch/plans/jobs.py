@@ -8,12 +8,15 @@ result lazily.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import analytics, cases, cleanse, graph, models, quality, scoring
+from tidewatch.plans import incremental
 from tidewatch.plans.monitoring import monitoring_run
-from tidewatch.streaming import arrivals
+from tidewatch.streaming import arrivals, landing
 from tidewatch.session import checkpoint_root
 
 
@@ -554,3 +557,46 @@ def streaming_feed_quality_counts(spark: SparkSession, source_dir: str) -> DataF
     """Per arriving batch: rows and data defects."""
     run = _run(spark, source_dir)
     return arrivals.feed_quality_counts(_arrivals(spark, source_dir), run.accounts)
+
+
+# ---------------------------------------------------------------- landing
+
+def _landing_root(spark: SparkSession, source_dir: str, feed: str) -> str:
+    key = hashlib.md5(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/tidewatch-landing/{key}/{feed}"
+
+
+def _land(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
+    root = _landing_root(spark, source_dir, feed)
+    return landing.land_feed(spark, source_dir, feed, f"{root}/bronze", f"{root}/quarantine", f"{root}/checkpoint")
+
+
+def land_transactions_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze transactions: every arriving file loaded once, null tokens as NULL."""
+    return _land(spark, source_dir, "raw_transactions")
+
+
+def land_customer_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze customers: every arriving file loaded once, null tokens as NULL."""
+    return _land(spark, source_dir, "raw_customer")
+
+
+def land_account_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze accounts: every arriving file loaded once, null tokens as NULL."""
+    return _land(spark, source_dir, "raw_account")
+
+
+def land_watchlist_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze watchlist: every arriving file loaded once, null tokens as NULL."""
+    return _land(spark, source_dir, "raw_watchlist")
+
+
+def land_rule_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze rules: every arriving file loaded once, null tokens as NULL, JSON kept as text."""
+    return _land(spark, source_dir, "raw_rule")
+
+
+def incremental_silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver transactions refreshed load batch by load batch (monthly), equal to a full rebuild."""
+    run = _run(spark, source_dir)
+    return incremental.refresh(run.store, run.raw("raw_transactions"), run.high_risk_countries)
