@@ -48,7 +48,7 @@ def land_feed(spark: SparkSession, landing_dir: str, feed: str, bronze_dir: str,
     if CORRUPT_COLUMN in stream.columns:
         good = stream.where(F.col(CORRUPT_COLUMN).isNull())
         bad = stream.where(F.col(CORRUPT_COLUMN).isNotNull()).select(
-            F.col(CORRUPT_COLUMN).alias("record"), F.col("_metadata.file_path").alias("file_path"))
+            *columns, F.col(CORRUPT_COLUMN).alias("record"), F.col("_metadata.file_path").alias("file_path"))
     else:
         good, bad = stream, None
     bronze = good.select(*[null_tokens(F.col(c)).alias(c) for c in columns])
