@@ -103,7 +103,7 @@ def counterparty_account_network(raw_txns: DataFrame, hub_limit: int = HUB_ACCOU
 
 
 def risk_propagation_scores(raw_txns: DataFrame, sar_accounts: DataFrame, hub_limit: int = HUB_ACCOUNT_LIMIT,
-                            damping: float = DAMPING, tolerance: float = 1e-12) -> DataFrame:
+                            damping: float = DAMPING, tolerance: float = 1e-10) -> DataFrame:
     """Personalized PageRank of known SAR accounts over accounts sharing counterparties.
 
     Fixed point of r = (1 - d) s + d P r, where P spreads an account's score
@@ -111,7 +111,9 @@ def risk_propagation_scores(raw_txns: DataFrame, sar_accounts: DataFrame, hub_li
     counterparties they share. Using w(a, b) = sum over shared counterparties
     c, each step is computed from the account-counterparty edges only:
     x(a) = r(a) / W(a), S(c) = sum of x over c's accounts, and account b
-    receives sum over its counterparties of S(c) - x(b).
+    receives sum over its counterparties of S(c) - x(b). Iteration stops when
+    the largest change over one written stage is below `tolerance`, well
+    inside the 8 decimal places the scores are rounded to.
     """
     edges = _checkpointed(account_counterparty_edges(raw_txns, hub_limit), "edges")
     cp_degree = edges.groupBy("counterparty_id").agg(F.count(F.lit(1)).alias("_deg"))

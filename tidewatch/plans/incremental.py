@@ -2,8 +2,9 @@
 
 Features of a transaction (7-day velocity, day gap) depend only on rows of
 the same account, so a batch changes features only for the accounts it
-touches. Each batch recomputes those accounts from all rows loaded so far and
-appends the new versions of their rows to a change log; the current table
+touches, and there only from the batch's earliest event time onward. Each
+batch recomputes those rows (with a week of earlier rows as context) and
+appends their new versions to a change log; the current table
 keeps the latest version of every row. Batches are written write-once and
 skipped when already complete, so a stopped refresh resumes where it stopped
 and no batch is applied twice.
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tidewatch.config import VELOCITY_WINDOW_DAYS
 from tidewatch.operators.analytics import parse_load_timestamp
 from tidewatch.operators.cleanse import enrich_transactions, type_transactions
 from tidewatch.sources.storage import TableStore
@@ -50,14 +52,31 @@ def refresh(store: TableStore, raw_txns: DataFrame, countries: DataFrame, batch_
     return latest.select(*[F.col(f"_v.{c}").alias(c) for c in REFRESH_COLUMNS])
 
 
-def _batch_builder(rows: DataFrame, batch, countries: DataFrame, version: int):
+def _batch_builder(rows: DataFrame, batch, countries: DataFrame, version: int, window_days: int = VELOCITY_WINDOW_DAYS):
+    """Recompute only rows whose features a batch can change.
+
+    For an account the batch touches, with t = its earliest new event time:
+    rows at or after t (their 7-day frames or previous row may now include a
+    new row) and, when NULL-time rows arrived, all of the account's NULL-time
+    rows. Context for those rows is the 7 days before t and the account's
+    latest earlier row (for the day gap). Rows before t keep their features.
+    """
     def build() -> DataFrame:
         if batch is None:
-            loaded, arrived = rows, rows.where(F.col("_batch").isNull())
+            loaded, new_rows = rows, F.col("_batch").isNull()
         else:
-            loaded, arrived = rows.where(F.col("_batch") <= batch), rows.where(F.col("_batch") == batch)
-        affected = loaded.join(arrived.select("account_id").distinct(), "account_id", "left_semi")
-        typed = type_transactions(affected, keep=["_row_key"])
-        enriched = enrich_transactions(typed, countries)
-        return enriched.select("_row_key", F.lit(version).alias("_version"), *REFRESH_COLUMNS)
+            loaded, new_rows = rows.where(F.col("_batch") <= batch), F.col("_batch") == batch
+        typed = type_transactions(loaded, keep=["_row_key", "_batch"]).withColumn("_new", F.coalesce(new_rows, F.lit(False)))
+        ts = F.col("transaction_timestamp")
+        starts = typed.where(F.col("_new")).groupBy("account_id").agg(
+            F.min(ts).alias("_t_min"), F.bool_or(ts.isNull()).alias("_new_null"))
+        touched = typed.join(starts, "account_id", "inner")
+        before = touched.where(ts < F.col("_t_min")).groupBy("account_id").agg(F.max(ts).alias("_prev_ts"))
+        touched = touched.join(before, "account_id", "left")
+        window_start = F.timestamp_add("DAY", F.lit(-window_days), F.col("_t_min"))
+        context_from = F.least(window_start, F.coalesce(F.col("_prev_ts"), window_start))
+        redo = (ts >= F.col("_t_min")) | (ts.isNull() & F.col("_new_null"))
+        context = touched.where((ts >= context_from) | (ts.isNull() & F.col("_new_null"))).withColumn("_redo", redo)
+        enriched = enrich_transactions(context.drop("_t_min", "_new_null", "_prev_ts", "_new", "_batch"), countries)
+        return enriched.where(F.col("_redo")).select("_row_key", F.lit(version).alias("_version"), *REFRESH_COLUMNS)
     return build
