@@ -118,3 +118,15 @@ def test_risk_propagation_matches_dense_solve(spark, data_dir):
     assert set(got) == set(accounts)
     for a in accounts:
         assert abs(got[a] - r[index[a]]) < 2e-8
+
+
+def test_distributed_propagation_matches_local(spark, data_dir):
+    source = os.path.join(data_dir, "sf0.001")
+    raw = read_feed_table(spark, source, "raw_transactions")
+    sar = cases.clean_cases(spark.read.parquet(f"{source}/case_outcomes.parquet")).where(
+        F.col("disposition") == "sar_filed").select("account_id")
+    local = {r.account_id: r.network_risk for r in graph.risk_propagation_scores(raw, sar).collect()}
+    spread = {r.account_id: r.network_risk
+              for r in graph.risk_propagation_scores(raw, sar, local_edge_limit=0).collect()}
+    assert set(local) == set(spread)
+    assert max(abs(local[a] - spread[a]) for a in local) < 2e-8
