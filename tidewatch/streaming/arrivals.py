@@ -138,8 +138,9 @@ def feed_quality_counts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
 
 # ------------------------------------------------ arrival-constrained windows
 
-# Account slices per time bucket, per shuffle partition of the session.
-SLICES_PER_PARTITION = 4
+# Target rows per (account slice, time bucket) group, and the most slices per bucket.
+ROWS_PER_GROUP = 200_000
+MAX_SLICES = 4096
 
 
 def _window_count_kernel(width: int):
@@ -186,15 +187,18 @@ def arrived_window_counts(kept: DataFrame, width: int, amount_col: str | None =
 
     Rows are split into groups of (account slice, time bucket), the previous
     bucket copied in as context, so a group spans at most two window widths;
-    a busy account is spread over all of its buckets. Each group is solved
-    with vectorized prefix sums.
+    a busy account is spread over all of its buckets. The number of account
+    slices grows with the rows per bucket (about `ROWS_PER_GROUP` rows per
+    group). Each group is solved with vectorized prefix sums.
     """
     rows = kept.withColumn("_row", F.monotonically_increasing_id()).withColumn(
         "_us", epoch_micros(F.col("transaction_timestamp"))).withColumn(
         "_arrival", F.datediff("load_date", F.lit("1970-01-01").cast("date")).cast("long")).withColumn(
         "_cents", (F.col(amount_col) * 100).cast("long") if amount_col else F.lit(0).cast("long"))
     bucketed = with_window_buckets(rows.select("_row", "account_id", "_us", "_arrival", "_cents"), "_us", width)
-    slices = SLICES_PER_PARTITION * int(kept.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizing = rows.agg(F.count(F.lit(1)).alias("n"),
+                      F.approx_count_distinct(F.floor(F.col("_us") / F.lit(width))).alias("b")).collect()[0]
+    slices = max(1, min(MAX_SLICES, -(-int(sizing["n"]) // max(int(sizing["b"] or 1), 1) // ROWS_PER_GROUP)))
     bucketed = bucketed.withColumn("_slice", F.pmod(F.hash("account_id"), F.lit(slices)))
     counts = bucketed.groupBy("_slice", "_bucket").applyInPandas(
         _window_count_kernel(width), "_row long, _count long, _sum_cents long")
