@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from tidewatch.streaming.landing import land_feed
+from tidewatch.streaming.landing import QUARANTINE_SCHEMA, land_feed, read_landed
 
 
 def write(path, text):
@@ -28,10 +28,26 @@ def test_csv_landing_is_exactly_once(spark):
     assert sorted((r.rule_id, r.rule_name, r.threshold_params, r.effective_date) for r in first) == [
         ("R1", "Big cash", '{"min_amt":10000}', None), ("R2", " padded ", '{"min_amt":1}', None)]
     write(os.path.join(landing, "raw_rule_2.csv"),
-          'rule_id,rule_name,rule_type,threshold_params,effective_date\n'
-          'R1,Big cash,ctr_threshold,"{""min_amt"":10000}",N/A\n'
-          'R3,short row\n')
+          'rule_name,rule_id,rule_type,threshold_params,effective_date\n'
+          'Big cash,R1,ctr_threshold,"{""min_amt"":10000}",N/A\n'
+          'short row,R3\n')
     second = land_feed(spark, landing, "raw_rule", file_format="csv", **out)
     again = land_feed(spark, landing, "raw_rule", file_format="csv", **out)
     assert second.count() == 3 and again.count() == 3
-    assert spark.read.parquet(out["quarantine_dir"]).count() == 1
+    assert sorted(r.rule_id for r in again.collect()) == ["R1", "R1", "R2"]
+    assert read_landed(spark, out["quarantine_dir"], QUARANTINE_SCHEMA).count() == 1
+
+
+def test_batch_csv_binds_by_header_name(spark):
+    from tidewatch.sources.feeds import load_rules, read_raw_feed, split_malformed
+
+    root = tempfile.mkdtemp(prefix="feed-", dir="/tmp")
+    path = os.path.join(root, "raw_rule.csv")
+    # Made-up rule rows with the columns in a different order and one long record.
+    write(path, 'rule_type,rule_id,threshold_params,rule_name,effective_date\n'
+                'ctr_threshold,R1,"{""min_amt"":10000}",Big cash,NULL\n'
+                'structuring,R2,"{""min_amt"":1}",x,2025-01-01,extra\n')
+    rows = load_rules(spark, path).collect()
+    assert [tuple(r) for r in rows] == [("R1", "Big cash", "ctr_threshold", '{"min_amt":10000}', None)]
+    good, bad = split_malformed(read_raw_feed(spark, path))
+    assert good.count() == 1 and bad.count() == 1
