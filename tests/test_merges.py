@@ -52,3 +52,12 @@ def test_scd2_versions_on_rating_change_only(spark):
     keys = [r.customer_key for r in second]
     assert len(keys) == len(set(keys))
     assert {r.customer_key for r in first.collect()} <= set(keys)
+
+
+def test_surrogate_keys_are_stable_and_checked(spark):
+    from tidewatch.operators.merge import with_surrogate_key
+
+    df = spark.createDataFrame([("a",), ("b",), (None,), ("",)], "k string")
+    first = {r.k: r.key for r in with_surrogate_key(df, ["k"], "key").collect()}
+    again = {r.k: r.key for r in with_surrogate_key(df, ["k"], "key").collect()}
+    assert first == again and len(set(first.values())) == 4

@@ -62,3 +62,14 @@ def update_where(target: DataFrame, matches: DataFrame, keys: list[str], values:
         for c in target.columns
     ]
     return joined.select(*cols)
+
+
+def with_surrogate_key(df: DataFrame, cols: list[str], name: str) -> DataFrame:
+    """Add a stable 60-bit key hashed from the natural key columns, failing if two natural keys collide."""
+    from tidewatch.functions.keys import surrogate_key
+
+    keyed = df.withColumn(name, surrogate_key(*cols))
+    clash = (keyed.select(name, *cols).distinct().groupBy(name).count().where(F.col("count") > 1).limit(1).collect())
+    if clash:
+        raise ValueError(f"surrogate key {name} collides for {clash[0][name]}")
+    return keyed

@@ -47,6 +47,74 @@ def band(rate: Column, pass_max: float, warn_max: float | None = None) -> Column
     return out.when(rate <= F.lit(warn_max), WARN).otherwise(FAIL)
 
 
+# Check builders: each returns (result, expected text, measured value) over metric columns.
+
+def check_not_empty(n: Column) -> tuple:
+    """The table has rows."""
+    return passes_if(n > 0), "> 0", n
+
+
+def check_counts_match(expected: Column, actual: Column, note: str = "") -> tuple:
+    """Two row or distinct counts are equal."""
+    text = F.concat(expected.cast("string"), F.lit(note)) if note else expected
+    return passes_if(expected == actual), text, actual
+
+
+def check_balance(total: Column, parts: Column, note: str = "", explained_gap: Column | None = None) -> tuple:
+    """Kept plus excluded rows equal the input; WARN when the gap is exactly an explained one."""
+    result = F.when(total == parts, F.lit(PASS))
+    if explained_gap is not None:
+        result = result.when(total - parts == explained_gap, F.lit(WARN))
+    text = F.concat(total.cast("string"), F.lit(note)) if note else total
+    return result.otherwise(F.lit(FAIL)), text, parts
+
+
+def check_orphans(n: Column, otherwise: str = FAIL, note: str = "0") -> tuple:
+    """No child row lacks its parent."""
+    return passes_if(n == 0, otherwise), note, n
+
+
+def check_unique(total: Column, distinct: Column) -> tuple:
+    """Total rows equal distinct keys."""
+    return passes_if(total == distinct), total, distinct
+
+
+def check_repeats(n: Column, note: str = "0") -> tuple:
+    """No key value occurs twice."""
+    return passes_if(n == 0), note, n
+
+
+def check_rate(rate: Column, pass_max: float, warn_max: float | None, note: str) -> tuple:
+    """A percentage banded into PASS, WARN or FAIL (NULL, from an empty table, is FAIL)."""
+    return band(rate, pass_max, warn_max), note, rate
+
+
+def check_domain(n: Column, allowed: tuple, otherwise: str = FAIL) -> tuple:
+    """No value outside the allowed set (NULLs are not counted)."""
+    note = f"0 outside {', '.join(allowed)}" + (" (WARN otherwise)" if otherwise == WARN else "")
+    return passes_if(n == 0, otherwise), note, n
+
+
+def check_violations(n: Column, note: str = "0") -> tuple:
+    """No row breaks a null, range, pattern or consistency rule."""
+    return passes_if(n == 0), note, n
+
+
+def check_fires(n: Column) -> tuple:
+    """A flag is true somewhere."""
+    return passes_if(n > 0), "> 0", n
+
+
+def check_date_coverage(n: Column, expected: int, note: str) -> tuple:
+    """The calendar covers the anchor date or every disposition date."""
+    return passes_if(n == expected), note, n
+
+
+def record_metric(value: Column, note: str) -> tuple:
+    """An informational value; always PASS."""
+    return F.lit(PASS), note, value
+
+
 def leftover_country(c: Column) -> Column:
     """A country value still carrying an unconsolidated US or UK spelling."""
     hit = reduce(lambda a, b: a | b, [F.lower(c).contains(p) for p in COUNTRY_LEFTOVER_PATTERNS])
@@ -137,73 +205,60 @@ def gate_bronze_to_silver(raw_customer: DataFrame, raw_account: DataFrame, raw_t
         t.join(accounts.select("account_id").distinct(), "account_id", "left_anti")
         .agg(F.count(F.lit(1)).alias("txn_orphan_n")),
     )
-    not_empty = lambda n: (passes_if(c(n) > 0), "> 0", c(n))
     hr_pct = pct(c("txn_high_risk"), c("txn_n"))
+    parse_note = "<= 1% PASS, <= 5% WARN"
+    leftover_note = "0 unconsolidated US/UK spellings"
     checks = [
-        ("A1", "bronze_raw_customer_not_empty", *not_empty("raw_customer_n")),
-        ("A2", "bronze_raw_account_not_empty", *not_empty("raw_account_n")),
-        ("A3", "bronze_raw_transactions_not_empty", *not_empty("raw_txn_n")),
-        ("A4", "bronze_raw_watchlist_not_empty", *not_empty("raw_watchlist_n")),
-        ("A5", "bronze_raw_rule_not_empty", *not_empty("raw_rule_n")),
-        ("A6", "silver_customer_not_empty", *not_empty("cust_n")),
-        ("A7", "silver_account_not_empty", *not_empty("acct_n")),
-        ("A8", "silver_transactions_not_empty", *not_empty("txn_n")),
-        ("A9", "silver_watchlist_not_empty", *not_empty("wl_n")),
-        ("A10", "silver_customer_entity_map_not_empty", *not_empty("map_n")),
-        ("A11", "silver_tmp_high_risk_countries_not_empty", *not_empty("hrc_n")),
-        ("A12", "transaction_row_count_match", passes_if(c("raw_txn_n") == c("txn_n")), c("raw_txn_n"), c("txn_n")),
-        ("A13", "watchlist_row_count_match", passes_if(c("raw_watchlist_n") == c("wl_n")), c("raw_watchlist_n"), c("wl_n")),
-        ("A14", "customer_entity_map_row_count_match", passes_if(c("raw_customer_n") == c("map_n")),
-         c("raw_customer_n"), c("map_n")),
+        ("A1", "bronze_raw_customer_not_empty", *check_not_empty(c("raw_customer_n"))),
+        ("A2", "bronze_raw_account_not_empty", *check_not_empty(c("raw_account_n"))),
+        ("A3", "bronze_raw_transactions_not_empty", *check_not_empty(c("raw_txn_n"))),
+        ("A4", "bronze_raw_watchlist_not_empty", *check_not_empty(c("raw_watchlist_n"))),
+        ("A5", "bronze_raw_rule_not_empty", *check_not_empty(c("raw_rule_n"))),
+        ("A6", "silver_customer_not_empty", *check_not_empty(c("cust_n"))),
+        ("A7", "silver_account_not_empty", *check_not_empty(c("acct_n"))),
+        ("A8", "silver_transactions_not_empty", *check_not_empty(c("txn_n"))),
+        ("A9", "silver_watchlist_not_empty", *check_not_empty(c("wl_n"))),
+        ("A10", "silver_customer_entity_map_not_empty", *check_not_empty(c("map_n"))),
+        ("A11", "silver_tmp_high_risk_countries_not_empty", *check_not_empty(c("hrc_n"))),
+        ("A12", "transaction_row_count_match", *check_counts_match(c("raw_txn_n"), c("txn_n"))),
+        ("A13", "watchlist_row_count_match", *check_counts_match(c("raw_watchlist_n"), c("wl_n"))),
+        ("A14", "customer_entity_map_row_count_match", *check_counts_match(c("raw_customer_n"), c("map_n"))),
         ("A15", "customer_dedup_delta",
          passes_if((c("raw_customer_n") - c("cust_n") >= 0) & (c("cust_n") == c("map_resolved_n"))),
          ">= 0 and silver customers equal distinct resolved IDs", c("raw_customer_n") - c("cust_n")),
-        ("A16", "account_row_count_reconciliation", passes_if(c("acct_n") + c("acct_orphan_n") == c("raw_account_n")),
-         F.concat(c("raw_account_n").cast("string"), F.lit(" (silver accounts plus orphan accounts)")),
-         c("acct_n") + c("acct_orphan_n")),
-        ("A17", "accounts_orphaned_customers", passes_if(c("acct_orphan_n") == 0), "0", c("acct_orphan_n")),
-        ("A18", "transactions_orphaned_accounts", passes_if(c("txn_orphan_n") == 0), "0", c("txn_orphan_n")),
-        ("A19", "duplicate_transaction_ids", passes_if(c("txn_dup_ids") == 0), "0", c("txn_dup_ids")),
-        ("A20", "duplicate_account_ids", passes_if(c("acct_dup_ids") == 0), "0", c("acct_dup_ids")),
-        ("A21", "transactions_amount_unparseable_pct", band(pct(c("txn_amt_bad"), c("txn_n")), 1, 5),
-         "<= 1% PASS, <= 5% WARN", pct(c("txn_amt_bad"), c("txn_n"))),
-        ("A22", "transactions_amount_null_after_cast", passes_if(c("txn_amt_null_unflagged") == 0),
-         "0 NULL amounts without the unparseable flag", c("txn_amt_null_unflagged")),
-        ("A23", "transactions_timestamp_unparseable_pct", band(pct(c("txn_ts_bad"), c("txn_n")), 1, 5),
-         "<= 1% PASS, <= 5% WARN", pct(c("txn_ts_bad"), c("txn_n"))),
-        ("A24", "customer_dob_unparseable_pct", band(pct(c("cust_dob_bad"), c("cust_n")), 1, 5),
-         "<= 1% PASS, <= 5% WARN", pct(c("cust_dob_bad"), c("cust_n"))),
-        ("A25", "customer_pep_flag_unparseable_pct", band(pct(c("cust_pep_bad"), c("cust_n")), 1, 5),
-         "<= 1% PASS, <= 5% WARN", pct(c("cust_pep_bad"), c("cust_n"))),
-        ("A26", "account_open_date_unparseable_pct", band(pct(c("acct_open_bad"), c("acct_n")), 1, 5),
-         "<= 1% PASS, <= 5% WARN", pct(c("acct_open_bad"), c("acct_n"))),
-        ("A27", "customer_missing_business_type_pct", band(pct(c("cust_occ_missing"), c("cust_n")), 10),
-         "<= 10% PASS, otherwise WARN", pct(c("cust_occ_missing"), c("cust_n"))),
-        ("A28", "customer_ssn_id_format_invalid_pct", band(pct(c("cust_id_bad"), c("cust_n")), 1, 10),
-         "<= 1% PASS, <= 10% WARN", pct(c("cust_id_bad"), c("cust_n"))),
-        ("A29", "channel_unexpected_values", passes_if(c("txn_channel_bad") == 0), "0 outside ACH, CARD, CASH, WIRE",
-         c("txn_channel_bad")),
-        ("A30", "direction_unexpected_values", passes_if(c("txn_direction_bad") == 0), "0 outside credit, debit",
-         c("txn_direction_bad")),
-        ("A31", "account_type_unexpected_values", passes_if(c("acct_type_bad") == 0, WARN),
-         "0 outside checking, savings (WARN otherwise)", c("acct_type_bad")),
-        ("A32", "counterparty_country_standardization_leftover_variants", passes_if(c("txn_leftover") == 0),
-         "0 unconsolidated US/UK spellings", c("txn_leftover")),
-        ("A33", "customer_country_standardization_leftover_variants", passes_if(c("cust_leftover") == 0),
-         "0 unconsolidated US/UK spellings", c("cust_leftover")),
-        ("A34", "watchlist_country_standardization_leftover_variants", passes_if(c("wl_leftover") == 0),
-         "0 unconsolidated US/UK spellings", c("wl_leftover")),
-        ("A35", "transactions_negative_amounts", passes_if(c("txn_negative") == 0), "0", c("txn_negative")),
-        ("A36", "rolling_7day_txn_sum_unexpected_nulls", passes_if(c("txn_sum_null") == 0), "0", c("txn_sum_null")),
-        ("A37", "txn_count_velocity_7day_unexpected_nulls", passes_if(c("txn_count_null") == 0), "0",
-         c("txn_count_null")),
+        ("A16", "account_row_count_reconciliation",
+         *check_balance(c("raw_account_n"), c("acct_n") + c("acct_orphan_n"), " (silver accounts plus orphan accounts)")),
+        ("A17", "accounts_orphaned_customers", *check_orphans(c("acct_orphan_n"))),
+        ("A18", "transactions_orphaned_accounts", *check_orphans(c("txn_orphan_n"))),
+        ("A19", "duplicate_transaction_ids", *check_repeats(c("txn_dup_ids"))),
+        ("A20", "duplicate_account_ids", *check_repeats(c("acct_dup_ids"))),
+        ("A21", "transactions_amount_unparseable_pct", *check_rate(pct(c("txn_amt_bad"), c("txn_n")), 1, 5, parse_note)),
+        ("A22", "transactions_amount_null_after_cast",
+         *check_violations(c("txn_amt_null_unflagged"), "0 NULL amounts without the unparseable flag")),
+        ("A23", "transactions_timestamp_unparseable_pct", *check_rate(pct(c("txn_ts_bad"), c("txn_n")), 1, 5, parse_note)),
+        ("A24", "customer_dob_unparseable_pct", *check_rate(pct(c("cust_dob_bad"), c("cust_n")), 1, 5, parse_note)),
+        ("A25", "customer_pep_flag_unparseable_pct", *check_rate(pct(c("cust_pep_bad"), c("cust_n")), 1, 5, parse_note)),
+        ("A26", "account_open_date_unparseable_pct", *check_rate(pct(c("acct_open_bad"), c("acct_n")), 1, 5, parse_note)),
+        ("A27", "customer_missing_business_type_pct",
+         *check_rate(pct(c("cust_occ_missing"), c("cust_n")), 10, None, "<= 10% PASS, otherwise WARN")),
+        ("A28", "customer_ssn_id_format_invalid_pct",
+         *check_rate(pct(c("cust_id_bad"), c("cust_n")), 1, 10, "<= 1% PASS, <= 10% WARN")),
+        ("A29", "channel_unexpected_values", *check_domain(c("txn_channel_bad"), CHANNELS)),
+        ("A30", "direction_unexpected_values", *check_domain(c("txn_direction_bad"), DIRECTIONS)),
+        ("A31", "account_type_unexpected_values", *check_domain(c("acct_type_bad"), ACCOUNT_TYPES, WARN)),
+        ("A32", "counterparty_country_standardization_leftover_variants",
+         *check_violations(c("txn_leftover"), leftover_note)),
+        ("A33", "customer_country_standardization_leftover_variants", *check_violations(c("cust_leftover"), leftover_note)),
+        ("A34", "watchlist_country_standardization_leftover_variants", *check_violations(c("wl_leftover"), leftover_note)),
+        ("A35", "transactions_negative_amounts", *check_violations(c("txn_negative"))),
+        ("A36", "rolling_7day_txn_sum_unexpected_nulls", *check_violations(c("txn_sum_null"))),
+        ("A37", "txn_count_velocity_7day_unexpected_nulls", *check_violations(c("txn_count_null"))),
         ("A38", "days_since_last_txn_null_count_matches_distinct_accounts",
-         passes_if(c("txn_gap_null") == c("txn_accounts")),
-         F.concat(c("txn_accounts").cast("string"), F.lit(" (one first transaction per account)")), c("txn_gap_null")),
-        ("A39", "high_risk_counterparty_country_flag_fires", passes_if(c("txn_high_risk") > 0), "> 0",
-         c("txn_high_risk")),
+         *check_counts_match(c("txn_accounts"), c("txn_gap_null"), " (one first transaction per account)")),
+        ("A39", "high_risk_counterparty_country_flag_fires", *check_fires(c("txn_high_risk"))),
         ("A40", "high_risk_counterparty_country_flag_not_universally_true",
-         F.when((hr_pct > 0) & (hr_pct < 95), PASS).when(hr_pct.isNull() | (hr_pct == 0), FAIL).otherwise(WARN),
+         F.when((hr_pct > 0) & (hr_pct < 95), F.lit(PASS)).when(hr_pct.isNull() | (hr_pct == 0), F.lit(FAIL))
+         .otherwise(F.lit(WARN)),
          "strictly between 0% and 95%", hr_pct),
     ]
     return unroll(m, "bronze_to_silver", checks, run_ts)
@@ -260,76 +315,68 @@ def gate_silver_to_gold(tables: dict[str, DataFrame], run_ts: dt.datetime, as_of
         alerts.join(T["dim_account"].select("account_id").distinct(), "account_id", "left_anti")
         .agg(F.count(F.lit(1)).alias("alert_orphan_n")),
     )
-    not_empty = lambda n: (passes_if(c(n) > 0), "> 0", c(n))
     fp_pct, sar_pct = pct(c("alert_fp"), c("alert_n")), pct(c("alert_sar"), c("alert_n"))
     hit_sum = c("h_struct") + c("h_rapid") + c("h_hrc") + c("h_ctr")
     checks = [
-        ("B1", "silver_transactions_source_not_empty", *not_empty("txn_n")),
-        ("B2", "silver_account_source_not_empty", *not_empty("acct_n")),
-        ("B3", "silver_customer_source_not_empty", *not_empty("cust_n")),
-        ("B4", "silver_watchlist_source_not_empty", *not_empty("wl_n")),
-        ("B5", "gold_dim_date_not_empty", *not_empty("cal_n")),
-        ("B6", "gold_dim_geography_not_empty", *not_empty("geo_n")),
-        ("B7", "gold_dim_rule_not_empty", *not_empty("rule_n")),
-        ("B8", "gold_dim_watchlist_not_empty", *not_empty("dwl_n")),
-        ("B9", "gold_dim_customer_not_empty", *not_empty("dcust_n")),
-        ("B10", "gold_dim_account_not_empty", *not_empty("dacct_n")),
-        ("B11", "gold_fact_transactions_not_empty", *not_empty("ft_n")),
-        ("B12", "gold_fact_alerts_not_empty", *not_empty("fa_n")),
-        ("B13", "gold_fact_customer_risk_snapshot_not_empty", *not_empty("snap_n")),
-        ("B14", "gold_alert_candidates_not_empty", *not_empty("cand_n")),
-        ("B15", "gold_alerts_not_empty", *not_empty("alert_n")),
-        ("B16", "gold_tmp_structuring_hits_not_empty", *not_empty("h_struct")),
-        ("B17", "gold_tmp_rapid_movement_hits_not_empty", *not_empty("h_rapid")),
-        ("B18", "gold_tmp_high_risk_country_hits_not_empty", *not_empty("h_hrc")),
-        ("B19", "gold_tmp_ctr_hits_not_empty", *not_empty("h_ctr")),
-        ("B20", "dim_date_covers_as_of_date", passes_if(c("cal_asof_n") == 1), "1", c("cal_asof_n")),
-        ("B21", "dim_date_covers_disposition_tail", passes_if(c("alert_beyond_cal") == 0),
-         "0 disposition dates after the calendar's last day", c("alert_beyond_cal")),
-        ("B22", "dim_rule_row_count_match", passes_if(c("raw_rule_n") == c("rule_n")), c("raw_rule_n"), c("rule_n")),
-        ("B23", "dim_geography_row_count_match", passes_if(c("txn_countries") == c("geo_n")),
-         F.concat(c("txn_countries").cast("string"), F.lit(" distinct counterparty countries")), c("geo_n")),
-        ("B24", "dim_geography_region_populated", passes_if(c("geo_unmapped") == 0),
-         "0 rows with NULL or Unmapped region", c("geo_unmapped")),
-        ("B25", "dim_watchlist_row_count_match", passes_if(c("wl_n") == c("dwl_n")),
-         F.concat(c("wl_n").cast("string"), F.lit(" silver watchlist rows")), c("dwl_n")),
-        ("B26", "watchlist_entities_missing_geography", passes_if(c("wl_missing_geo") == 0, WARN),
-         "0 listed entities without a geography row (WARN otherwise)", c("wl_missing_geo")),
-        ("B27", "watchlist_audit_trail_complete", passes_if(c("wl_missing_geo") == c("x_wl")),
-         F.concat(c("wl_missing_geo").cast("string"), F.lit(" entities without geography")), c("x_wl")),
-        ("B28", "dim_customer_current_row_count_match", passes_if(c("cust_n") == c("dcust_current")),
-         F.concat(c("cust_n").cast("string"), F.lit(" silver customers")), c("dcust_current")),
-        ("B29", "dim_customer_duplicate_current_flag", passes_if(c("dcust_dup_current") == 0),
-         "0 customers with two current rows", c("dcust_dup_current")),
-        ("B30", "dim_account_row_count_match", passes_if(c("acct_ids") == c("dacct_n")),
-         F.concat(c("acct_ids").cast("string"), F.lit(" distinct silver account IDs")), c("dacct_n")),
-        ("B31", "duplicate_account_audit_trail_complete", passes_if(c("acct_n") - c("acct_ids") == c("x_dup")),
-         F.concat((c("acct_n") - c("acct_ids")).cast("string"), F.lit(" repeated account rows")), c("x_dup")),
-        ("B32", "dim_account_unique_account_id", passes_if(c("dacct_n") == c("dacct_ids")), c("dacct_n"), c("dacct_ids")),
-        ("B33", "fact_transactions_row_count_reconciliation", passes_if(c("txn_n") == c("ft_n") + c("x_txn")),
-         F.concat(c("txn_n").cast("string"), F.lit(" silver transactions = fact rows + orphan log rows")),
-         c("ft_n") + c("x_txn")),
-        ("B34", "excluded_orphan_transactions_value", F.lit(PASS), "informational: total orphan amount", c("x_txn_value")),
-        ("B35", "fact_transactions_unique_transaction_key", passes_if(c("ft_n") == c("ft_keys")), c("ft_n"), c("ft_keys")),
-        ("B36", "alert_candidates_hit_union_match", passes_if(hit_sum == c("cand_n")),
-         F.concat(hit_sum.cast("string"), F.lit(" rule hits")), c("cand_n")),
-        ("B37", "alerts_row_count_match", passes_if(c("cand_n") == c("alert_n")),
-         F.concat(c("cand_n").cast("string"), F.lit(" candidates")), c("alert_n")),
+        ("B1", "silver_transactions_source_not_empty", *check_not_empty(c("txn_n"))),
+        ("B2", "silver_account_source_not_empty", *check_not_empty(c("acct_n"))),
+        ("B3", "silver_customer_source_not_empty", *check_not_empty(c("cust_n"))),
+        ("B4", "silver_watchlist_source_not_empty", *check_not_empty(c("wl_n"))),
+        ("B5", "gold_dim_date_not_empty", *check_not_empty(c("cal_n"))),
+        ("B6", "gold_dim_geography_not_empty", *check_not_empty(c("geo_n"))),
+        ("B7", "gold_dim_rule_not_empty", *check_not_empty(c("rule_n"))),
+        ("B8", "gold_dim_watchlist_not_empty", *check_not_empty(c("dwl_n"))),
+        ("B9", "gold_dim_customer_not_empty", *check_not_empty(c("dcust_n"))),
+        ("B10", "gold_dim_account_not_empty", *check_not_empty(c("dacct_n"))),
+        ("B11", "gold_fact_transactions_not_empty", *check_not_empty(c("ft_n"))),
+        ("B12", "gold_fact_alerts_not_empty", *check_not_empty(c("fa_n"))),
+        ("B13", "gold_fact_customer_risk_snapshot_not_empty", *check_not_empty(c("snap_n"))),
+        ("B14", "gold_alert_candidates_not_empty", *check_not_empty(c("cand_n"))),
+        ("B15", "gold_alerts_not_empty", *check_not_empty(c("alert_n"))),
+        ("B16", "gold_tmp_structuring_hits_not_empty", *check_not_empty(c("h_struct"))),
+        ("B17", "gold_tmp_rapid_movement_hits_not_empty", *check_not_empty(c("h_rapid"))),
+        ("B18", "gold_tmp_high_risk_country_hits_not_empty", *check_not_empty(c("h_hrc"))),
+        ("B19", "gold_tmp_ctr_hits_not_empty", *check_not_empty(c("h_ctr"))),
+        ("B20", "dim_date_covers_as_of_date", *check_date_coverage(c("cal_asof_n"), 1, "1")),
+        ("B21", "dim_date_covers_disposition_tail",
+         *check_date_coverage(c("alert_beyond_cal"), 0, "0 disposition dates after the calendar's last day")),
+        ("B22", "dim_rule_row_count_match", *check_counts_match(c("raw_rule_n"), c("rule_n"))),
+        ("B23", "dim_geography_row_count_match",
+         *check_counts_match(c("txn_countries"), c("geo_n"), " distinct counterparty countries")),
+        ("B24", "dim_geography_region_populated", *check_violations(c("geo_unmapped"), "0 rows with NULL or Unmapped region")),
+        ("B25", "dim_watchlist_row_count_match", *check_counts_match(c("wl_n"), c("dwl_n"), " silver watchlist rows")),
+        ("B26", "watchlist_entities_missing_geography",
+         *check_orphans(c("wl_missing_geo"), WARN, "0 listed entities without a geography row (WARN otherwise)")),
+        ("B27", "watchlist_audit_trail_complete",
+         *check_counts_match(c("wl_missing_geo"), c("x_wl"), " entities without geography")),
+        ("B28", "dim_customer_current_row_count_match",
+         *check_counts_match(c("cust_n"), c("dcust_current"), " silver customers")),
+        ("B29", "dim_customer_duplicate_current_flag",
+         *check_repeats(c("dcust_dup_current"), "0 customers with two current rows")),
+        ("B30", "dim_account_row_count_match",
+         *check_counts_match(c("acct_ids"), c("dacct_n"), " distinct silver account IDs")),
+        ("B31", "duplicate_account_audit_trail_complete",
+         *check_balance(c("acct_n") - c("acct_ids"), c("x_dup"), " repeated account rows")),
+        ("B32", "dim_account_unique_account_id", *check_unique(c("dacct_n"), c("dacct_ids"))),
+        ("B33", "fact_transactions_row_count_reconciliation",
+         *check_balance(c("txn_n"), c("ft_n") + c("x_txn"), " silver transactions = fact rows + orphan log rows")),
+        ("B34", "excluded_orphan_transactions_value", *record_metric(c("x_txn_value"), "informational: total orphan amount")),
+        ("B35", "fact_transactions_unique_transaction_key", *check_unique(c("ft_n"), c("ft_keys"))),
+        ("B36", "alert_candidates_hit_union_match", *check_balance(hit_sum, c("cand_n"), " rule hits")),
+        ("B37", "alerts_row_count_match", *check_counts_match(c("cand_n"), c("alert_n"), " candidates")),
         ("B38", "fact_alerts_row_count_reconciliation",
-         F.when(c("alert_n") == c("fa_n"), PASS).when(c("alert_n") - c("fa_n") == c("alert_orphan_n"), WARN).otherwise(FAIL),
-         F.concat(c("alert_n").cast("string"), F.lit(" alerts; orphan-account alerts "), c("alert_orphan_n").cast("string")),
-         c("fa_n")),
-        ("B39", "fact_alerts_unique_alert_key", passes_if(c("fa_n") == c("fa_keys")), c("fa_n"), c("fa_keys")),
+         *check_balance(c("alert_n"), c("fa_n"), " alerts (WARN when the gap is the orphan-account alerts)",
+                        explained_gap=c("alert_orphan_n"))),
+        ("B39", "fact_alerts_unique_alert_key", *check_unique(c("fa_n"), c("fa_keys"))),
         ("B40", "disposition_mix_false_positive_pct", passes_if(fp_pct.between(88, 95), WARN), "88-95%", fp_pct),
         ("B41", "disposition_mix_sar_filed_pct", passes_if(sar_pct.between(5, 10), WARN), "5-10%", sar_pct),
-        ("B42", "risk_score_out_of_bounds", passes_if(c("alert_score_bad") == 0), "0", c("alert_score_bad")),
-        ("B43", "disposition_date_before_alert_date", passes_if(c("alert_date_bad") == 0), "0", c("alert_date_bad")),
-        ("B44", "time_to_disposition_days_out_of_bounds", passes_if(c("fa_days_bad") == 0), "0 outside 0-90 days",
-         c("fa_days_bad")),
-        ("B45", "sla_overdue_flag_consistency", passes_if(c("fa_sla_bad") == 0), f"0 flags disagreeing with days > {sla_days}",
-         c("fa_sla_bad")),
-        ("B46", "fact_transactions_structuring_flag_fires", passes_if(c("ft_struct") > 0), "> 0", c("ft_struct")),
-        ("B47", "fact_transactions_rapid_movement_flag_fires", passes_if(c("ft_rapid") > 0), "> 0", c("ft_rapid")),
+        ("B42", "risk_score_out_of_bounds", *check_violations(c("alert_score_bad"))),
+        ("B43", "disposition_date_before_alert_date", *check_violations(c("alert_date_bad"))),
+        ("B44", "time_to_disposition_days_out_of_bounds", *check_violations(c("fa_days_bad"), "0 outside 0-90 days")),
+        ("B45", "sla_overdue_flag_consistency",
+         *check_violations(c("fa_sla_bad"), f"0 flags disagreeing with days > {sla_days}")),
+        ("B46", "fact_transactions_structuring_flag_fires", *check_fires(c("ft_struct"))),
+        ("B47", "fact_transactions_rapid_movement_flag_fires", *check_fires(c("ft_rapid"))),
     ]
     return unroll(m, "silver_to_gold", checks, run_ts)
 
