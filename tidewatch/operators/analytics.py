@@ -372,3 +372,23 @@ def validate_transaction_rows(raw_txns: DataFrame, accounts: DataFrame) -> DataF
     }
     reasons = F.concat_ws(";", *[F.when(F.coalesce(failed[n], F.lit(False)), F.lit(n)) for n in VALIDATION_RULES])
     return rows.withColumn("reasons", F.when(reasons != "", reasons)).drop("_known")
+
+
+def account_alert_overlap(candidates: DataFrame, min_rules: int = 2) -> DataFrame:
+    """Accounts alerted by at least `min_rules` distinct rules, for investigator triage.
+
+    Per account: the distinct rules that fired (sorted, ';'-joined), alert
+    rows, the highest risk score and the first and last alert dates.
+    """
+    per_rule = candidates.groupBy("account_id", "rule_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("risk_score").alias("_max"),
+        F.min("alert_date").alias("_first"), F.max("alert_date").alias("_last"))
+    per_account = per_rule.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("rule_count"),
+        F.array_join(F.array_sort(F.collect_list("rule_id")), ";").alias("rules"),
+        F.sum("_n").cast("long").alias("alert_count"),
+        F.max("_max").alias("max_risk_score"),
+        F.min("_first").alias("first_alert_date"),
+        F.max("_last").alias("last_alert_date"),
+    )
+    return per_account.where(F.col("rule_count") >= min_rules)

@@ -600,3 +600,8 @@ def incremental_silver_refresh(spark: SparkSession, source_dir: str) -> DataFram
     """Silver transactions refreshed load batch by load batch (monthly), equal to a full rebuild."""
     run = _run(spark, source_dir)
     return incremental.refresh(run.store, run.raw("raw_transactions"), run.high_risk_countries)
+
+
+def account_alert_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts alerted by two or more distinct rules, for triage."""
+    return analytics.account_alert_overlap(_run(spark, source_dir).alert_candidates)
