@@ -93,12 +93,14 @@ def score_alerts(hits: DataFrame, rules: DataFrame, ranked_accounts: DataFrame,
 
     The owner is the surviving (rank 1) row of the account, so duplicated
     account rows never duplicate alerts. Each hit meets every transaction row
-    with its ID; a hit without one scores velocity 0. Only the two columns
-    needed from transactions are shuffled.
+    with its ID; a hit without one scores velocity 0. Transactions are first
+    narrowed to the hit IDs (a broadcast semi-join when hits are few), and
+    only the two columns needed are carried.
     """
     sev = bounded_broadcast(rule_severity(rules).select("rule_id", "rule_severity"))
     owners = ranked_accounts.where(F.col("rn") == 1).select("account_id", "customer_id_resolved")
-    velocity = txns.select("transaction_id", "txn_count_velocity_7day")
+    hit_ids = hits.select("transaction_id").distinct()
+    velocity = txns.select("transaction_id", "txn_count_velocity_7day").join(hit_ids, "transaction_id", "left_semi")
     scored = (
         hits.join(sev, "rule_id", "left")
         .join(owners, "account_id", "left")

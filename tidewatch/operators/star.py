@@ -300,7 +300,10 @@ def fact_alerts(alerts: DataFrame, dim_account_df: DataFrame, rules: DataFrame,
     close_day = bounded_broadcast(calendar.select(F.col("full_date").alias("disposition_date"),
                                                   F.col("date_key").alias("disposition_date_key")))
     g = bounded_broadcast(geo.where(F.col("country").isNotNull()).select("geo_key", F.col("country").alias("_geo_country")))
-    where = txns.select(F.col("transaction_id").alias("_txn_id"), F.col("counterparty_country_standardized").alias("_txn_country"))
+    alert_ids = alerts.select(F.col("transaction_id").alias("_txn_id")).distinct()
+    where = txns.select(F.col("transaction_id").alias("_txn_id"),
+                        F.col("counterparty_country_standardized").alias("_txn_country")).join(
+        alert_ids, "_txn_id", "left_semi")
     base = (
         alerts.join(acct, "account_id", "inner")
         .join(r, "rule_id", "inner")
