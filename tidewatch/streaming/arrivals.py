@@ -47,7 +47,7 @@ def arrivals(raw_txns: DataFrame) -> DataFrame:
 def batch_watermarks(rows: DataFrame, delay_micros: int) -> DataFrame:
     """Per load date: the watermark in force, max event time of earlier batches minus the delay."""
     per_batch = rows.groupBy("load_date").agg(F.max("transaction_timestamp").alias("_batch_max"))
-    earlier = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy(F.col("load_date").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     return per_batch.select(
         "load_date",
         F.timestamp_add("MICROSECOND", F.lit(-delay_micros), F.max("_batch_max").over(earlier)).alias("_watermark"),
@@ -56,15 +56,19 @@ def batch_watermarks(rows: DataFrame, delay_micros: int) -> DataFrame:
 
 def keep_on_time(rows: DataFrame, delay_micros: int) -> DataFrame:
     """Rows with an event time that is not behind their batch's watermark (NULL times dropped)."""
-    wm = F.broadcast(batch_watermarks(rows, delay_micros))
+    wm = F.broadcast(batch_watermarks(rows, delay_micros).withColumnRenamed("load_date", "_wm_date"))
     timed = rows.where(F.col("transaction_timestamp").isNotNull())
-    return timed.join(wm, "load_date", "left").where(
-        F.col("_watermark").isNull() | (F.col("transaction_timestamp") >= F.col("_watermark"))).drop("_watermark")
+    return timed.join(wm, timed["load_date"].eqNullSafe(wm["_wm_date"]), "left").where(
+        F.col("_watermark").isNull() | (F.col("transaction_timestamp") >= F.col("_watermark"))).drop(
+        "_watermark", "_wm_date")
 
 
 def _first_arrival(rows: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    """The earliest-arriving row per key (ties by event time, then the remaining columns)."""
-    order = F.struct(F.col("load_time").alias("_a"), F.col("transaction_timestamp").alias("_t"),
+    """The earliest-arriving row per key (ties by event time, then the remaining columns).
+
+    Rows whose load time could not be read count as the last arrivals.
+    """
+    order = F.struct(F.col("load_time").isNull().alias("_late"), F.col("load_time").alias("_a"), F.col("transaction_timestamp").alias("_t"),
                      *[F.col(c).alias(f"_{i}") for i, c in enumerate(cols)])
     first = rows.groupBy(*keys).agg(F.min(order).alias("_f"))
     return first.select(*keys, *[F.col(f"_f._{i}").alias(c) for i, c in enumerate(cols)],
@@ -100,9 +104,13 @@ def high_risk_country_alerts(rows: DataFrame, params: DataFrame, countries: Data
 
 
 def latest_versions(raw_txns: DataFrame) -> DataFrame:
-    """One row per transaction ID: the version with the latest load time (ties by content)."""
+    """One row per transaction ID: the version with the latest load time (ties by content).
+
+    A version whose load time could not be read counts as the last arrival.
+    """
     cols = [c for c in raw_txns.columns]
-    order = F.struct(parse_load_timestamp(F.col("load_timestamp")).alias("_a"),
+    loaded = parse_load_timestamp(F.col("load_timestamp"))
+    order = F.struct(loaded.isNull().alias("_late"), loaded.alias("_a"),
                      *[F.col(c).alias(f"_{i}") for i, c in enumerate(cols)])
     last = raw_txns.groupBy("transaction_id").agg(F.max(order).alias("_l"))
     return last.select(*[F.col(f"_l._{i}").alias(c) for i, c in enumerate(cols)])
@@ -131,13 +139,17 @@ def feed_quality_counts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
         F.count_if(F.col("channel").isNotNull() & ~F.col("channel").isin(*CHANNELS)).alias("unknown_channel"),
         F.count_if(F.col("_known").isNull()).alias("unknown_account"),
     )
-    return per_batch.join(first_seen, "load_date", "left").select(
+    first_seen = first_seen.withColumnRenamed("load_date", "_first_date")
+    joined = per_batch.join(first_seen, per_batch["load_date"].eqNullSafe(first_seen["_first_date"]), "left")
+    return joined.select(
         "load_date", "rows_loaded", "unparseable_amount", "unparseable_timestamp", "unknown_channel",
         "unknown_account", (F.col("rows_loaded") - F.coalesce("_new_ids", F.lit(0))).alias("repeated_id"))
 
 
 # ------------------------------------------------ arrival-constrained windows
 
+# Arrival day given to rows whose load time could not be read: after every real batch.
+LAST_ARRIVAL = 1 << 40
 # Target rows per (account slice, time bucket) group, and the most slices per bucket.
 ROWS_PER_GROUP = 200_000
 MAX_SLICES = 4096
@@ -193,7 +205,8 @@ def arrived_window_counts(kept: DataFrame, width: int, amount_col: str | None =
     """
     rows = kept.withColumn("_row", F.monotonically_increasing_id()).withColumn(
         "_us", epoch_micros(F.col("transaction_timestamp"))).withColumn(
-        "_arrival", F.datediff("load_date", F.lit("1970-01-01").cast("date")).cast("long")).withColumn(
+        "_arrival", F.coalesce(F.datediff("load_date", F.lit("1970-01-01").cast("date")).cast("long"),
+                               F.lit(LAST_ARRIVAL))).withColumn(
         "_cents", (F.col(amount_col) * 100).cast("long") if amount_col else F.lit(0).cast("long"))
     bucketed = with_window_buckets(rows.select("_row", "account_id", "_us", "_arrival", "_cents"), "_us", width)
     sizing = rows.agg(F.count(F.lit(1)).alias("n"),
