@@ -221,3 +221,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def _components(links: DataFrame) -> DataFrame:
     ends = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node"))).distinct()
     return connected_components(ends, links)
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80,
+                         shingle_words: int = 5) -> DataFrame:
+    """One document of each near-duplicate group, that of the smallest ID, with all its columns.
+
+    Repeated rows are copies, too. Of rows without an ID, one for each group without a numbered row stays.
+    """
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    keyed = docs.select(key.alias("_key"), F.col(text_col).alias("_text"))
+    kept = near_duplicate_groups(keyed, "_key", "_text", percent, shingle_words).where("kept").select("_key").distinct()
+    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
