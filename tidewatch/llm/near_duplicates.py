@@ -12,7 +12,8 @@ Work grows with the number of documents, not with the pairs in a group:
 2. in each band bucket every node is compared with one hub of that bucket only,
    and the links found are joined into components;
 3. only nodes of one bucket that are still in different components are compared
-   with one another, after cheap bounds on set size and signature distance.
+   with one another, in place: cheap bounds on set size and signature distance
+   come first, then the full sets, and nothing but links leaves the bucket.
 
 Every link is confirmed on the full sets. A link can only be missed if its two
 nodes share no band, the chance of which is below `MISS_CHANCE` at the threshold.
@@ -140,28 +141,30 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         100 * both >= percent * (F.size("_a") + F.size("_b") - both)).select("src", "dst")
 
 
-def _still_apart(members: DataFrame, nodes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes that share a band and may reach the threshold but lie in different components."""
+def _links_between(members: DataFrame, nodes: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Links between nodes that share a band but lie in different components."""
     labelled = members.join(components, "node", "left").select(
         "key", "band", "node", F.coalesce("component", "node").alias("component"))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where(
         F.col("_low") != F.col("_high")).select("key")
-    rows = materialize(labelled.join(mixed, "key", "left_semi").join(
-        nodes.select("node", "n_shingles", "bands", "sketch"), "node"), "mixed-buckets")
+    rows = labelled.join(mixed, "key", "left_semi").join(
+        nodes.select("node", "n_shingles", "bands", "sketch").join(sets, "node"), "node")
     same_bit = (1 + percent / 100) / 2
     slack = SKETCH_SIGMAS * math.sqrt(COORDINATES * same_bit * (1 - same_bit))
     most_bits = int(COORDINATES * (1 - same_bit) + slack) + 1
     a, b = rows.alias("a"), rows.alias("b")
     apart = sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(4))
     shared = F.zip_with("a.bands", "b.bands", lambda x, y: x == y)
-    close = (
+    both = F.size(F.array_intersect("a.shingles", "b.shingles"))
+    linked = (
         (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node"))
         & (F.col("a.component") != F.col("b.component"))
         & (100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles"))
         & (apart <= most_bits)
         & (F.array_position(shared, True) == F.col("a.band") + 1)  # only in the first band that the two share
+        & (100 * both >= percent * (F.col("a.n_shingles") + F.col("b.n_shingles") - both))
     )
-    return a.join(b, close).select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"))
+    return a.join(b, linked).select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80,
@@ -202,7 +205,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links = materialize(_confirmed(members.where(F.col("node") != F.col("hub")).select(
         F.least("node", "hub").alias("src"), F.greatest("node", "hub").alias("dst")).distinct(), sets, percent), "links")
     components = _components(links)
-    more = materialize(_confirmed(_still_apart(members, nodes, components, percent), sets, percent), "more-links")
+    more = materialize(_links_between(members, nodes, sets, components, percent), "more-links")
     if not more.isEmpty():
         components = _components(links.unionByName(more))
 
