@@ -3,9 +3,9 @@
 A line that many different documents of one host carry is part of the site,
 not of the text. Such lines are taken out, and a document of which little is
 left is rejected. Copies of one text are no evidence that its lines belong to
-the site, so versions of a document count once: documents of a host count as
-versions if the same word of theirs has the smallest key. That always holds
-for exact copies and nearly always for near copies.
+the site, so documents that share a line count as one if their other lines have
+the same smallest key of three words. That always holds for exact copies, mostly
+for near copies, and hardly ever for documents that have just the line in common.
 """
 
 from __future__ import annotations
@@ -24,13 +24,14 @@ SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
+VERSION_WORDS = 3
 # A line is the host's own if more than this many different documents of the host have it.
 MAX_DOCUMENTS_PER_LINE = 10
 # A document is depleted if less than this share of its words is left.
 MIN_PERCENT_LEFT = 20
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-_FIELDS = ", ".join(f"{c} long" for c in _COUNTS) + ", version long, lines array<struct<key long, words long>>"
+_FIELDS = ", ".join(f"{c} long" for c in _COUNTS) + ", lines array<struct<key long, words long, version long>>"
 
 
 def _per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -39,8 +40,25 @@ def _per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(sums[bounds])
 
 
-def text_counts(run: TextRun) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Counts of each text, its version key, and the lines with words: first line of each text, keys, word counts."""
+def _versions(lower: np.ndarray, first: np.ndarray, word_from: np.ndarray, first_line: np.ndarray) -> np.ndarray:
+    """For each line, the smallest key of VERSION_WORDS words among those that start in the text's other lines."""
+    keys, at = windows(lower, first, VERSION_WORDS)
+    edge = np.append(np.searchsorted(at, word_from), len(at))
+    least = np.full(len(word_from), np.iinfo(np.uint64).max, np.uint64)
+    some = np.diff(edge) > 0
+    if some.any():
+        least[some] = np.minimum.reduceat(keys, edge[:-1][some])
+    lines = np.diff(first_line)
+    starts = first_line[:-1][lines > 0]
+    if not len(starts):
+        return least
+    smallest = np.repeat(np.minimum.reduceat(least, starts), lines[lines > 0])
+    others = np.where(least == smallest, np.iinfo(np.uint64).max, least)
+    return np.where(least == smallest, np.repeat(np.minimum.reduceat(others, starts), lines[lines > 0]), smallest)
+
+
+def text_counts(run: TextRun) -> tuple[dict[str, np.ndarray], np.ndarray, list[np.ndarray]]:
+    """Counts of each text, its first line with words, and of those lines the keys, word counts and version keys."""
     start, end, first = run.spans(NOT_SPACE)
     text_of_word = np.repeat(np.arange(len(run), dtype=np.uint64), np.diff(first))
     chars = np.concatenate([[0], np.cumsum((run.data & 0xC0) != 0x80)])
@@ -67,41 +85,35 @@ def text_counts(run: TextRun) -> tuple[dict[str, np.ndarray], np.ndarray, np.nda
     distinct = np.bincount(text_of_line[seen_first].astype(np.int64), minlength=len(run))
 
     lower = run.keys(start, end, lower=True)
-    version = np.zeros(len(run), np.uint64)
-    if len(lower):
-        some = np.diff(first) > 0
-        version[some] = np.minimum.reduceat(lower, first[:-1][some])
     counts = {
         "n_words": np.diff(first), "word_chars": np.diff(word_chars[first]),
         "n_symbols": _per_text(byte_set(SYMBOLS)[run.data], run.bounds),
         "n_dup_lines": np.diff(first_line) - distinct,
         "n_repeat_words": _per_text(np.cumsum(cover[:-1]) > 0, first),
     }
-    return counts, version, first_line, sequence_keys(lower, word_from, word_to), word_to - word_from
+    lines = [sequence_keys(lower, word_from, word_to).view(np.int64), word_to - word_from,
+             _versions(lower, first, word_from, first_line).view(np.int64)]
+    return counts, first_line, lines
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     np.seterr(over="ignore")
     for batch in batches:
         columns: dict[str, list[np.ndarray]] = {c: [np.zeros(0, np.int64)] for c in _COUNTS}
-        versions, offsets = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
-        line_keys, line_words = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        offsets, parts = [np.zeros(1, np.int64)], [[np.zeros(0, np.int64)] * 3]
         for _, run in text_runs(batch["_text"]):
-            counts, version, first_line, keys, words = text_counts(run)
+            counts, first_line, lines = text_counts(run)
             for c, values in counts.items():
                 columns[c].append(values)
-            versions.append(version.view(np.int64))
             offsets.append(first_line[1:] + offsets[-1][-1])
-            line_keys.append(keys.view(np.int64))
-            line_words.append(words)
-        lines = pa.ListArray.from_arrays(
-            pa.array(np.concatenate(offsets).astype(np.int32)),
-            pa.StructArray.from_arrays([pa.array(np.concatenate(line_keys)), pa.array(np.concatenate(line_words))],
-                                       ["key", "words"]))
+            parts.append(lines)
+        lines = pa.StructArray.from_arrays([pa.array(np.concatenate(p)) for p in zip(*parts, strict=True)],
+                                           ["key", "words", "version"])
         yield pa.RecordBatch.from_arrays(
-            [batch["_id"], batch["_key"], batch["_host"], *(pa.array(np.concatenate(columns[c]).astype(np.int64)) for c in _COUNTS),
-             pa.array(np.concatenate(versions)), lines],
-            ["_id", "_key", "_host", *_COUNTS, "version", "lines"])
+            [batch["_id"], batch["_key"], batch["_host"],
+             *(pa.array(np.concatenate(columns[c]).astype(np.int64)) for c in _COUNTS),
+             pa.ListArray.from_arrays(pa.array(np.concatenate(offsets).astype(np.int32)), lines)],
+            ["_id", "_key", "_host", *_COUNTS, "lines"])
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
@@ -121,15 +133,15 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = materialize(rows.mapInArrow(_describe, f"_id {id_type}, _key long, _host string, {_FIELDS}").withColumn(
         "_row", F.monotonically_increasing_id()), "document-lines")
 
-    lines = found.select("_row", "version", "_host", F.posexplode("lines").alias("at", "line")).select(
-        "_row", "version", "at", F.col("line.words").alias("words"), F.xxhash64("_host", "line.key").alias("host_line"))
+    lines = found.select("_row", "_host", F.posexplode("lines").alias("at", "line")).select(
+        "_row", "line.version", "at", F.col("line.words").alias("words"), F.xxhash64("_host", "line.key").alias("host_line"))
     frequent = lines.groupBy("host_line").agg(F.countDistinct("version").alias("documents")).where(
         F.col("documents") > max_documents).select("host_line")
     removed = lines.join(frequent, "host_line").groupBy("_row").agg(
         F.sort_array(F.collect_list("at")).alias("host_lines"), F.sum("words").alias("_removed"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     words_left = F.col("n_words") - F.coalesce("_removed", F.lit(0))
-    return found.drop("lines", "version").join(removed, "_row", "left").select(
+    return found.drop("lines").join(removed, "_row", "left").select(
         F.col("_id").alias(id_col), F.col("_key").alias("text_key"), *_COUNTS,
         F.coalesce("host_lines", F.array().cast("array<int>")).alias("host_lines"), words_left.alias("words_left"),
         base_failed.alias("base_failed"),
