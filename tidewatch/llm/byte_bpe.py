@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm.pieces import PieceStore, gather
+from tidewatch.llm.pieces import RUN_BYTES, PieceStore, gather, in_slices
 from tidewatch.llm.words import TextRun, text_runs
 
 NO_PAIR = np.int32(2**31 - 1)
@@ -208,7 +208,7 @@ class BytePairEncoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """Token ids of each text; a null text has none."""
         offsets, parts = [np.zeros(1, np.int64)], [np.zeros(0, np.int32)]
-        for _, run in text_runs(texts):
+        for _, run in text_runs(texts, RUN_BYTES):
             start, first = split_pieces(run)
             end = np.append(start[1:], len(run.data))
             count, ids = self.store.values(run.keys(start, end), lambda i, r=run, s=start, e=end: self.encode_pieces(
@@ -242,11 +242,11 @@ def byte_pair_codec(spark: SparkSession, ranks_path: str):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         np.seterr(over="ignore")
-        return shared.value.encode(texts)
+        return in_slices(shared.value.encode, texts)
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        return shared.value.decode(ids)
+        return in_slices(shared.value.decode, ids)
 
     return encode, decode
 

@@ -9,11 +9,20 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 
+# Longer runs of texts repeat more pieces, which are then looked up once.
+RUN_BYTES = 4 << 20
 # make(numbers of the missing pieces) -> (values per piece, all values in one array)
 Make = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
+def in_slices(function: Callable[..., pa.Array], *columns: pa.Array, rows: int = 512) -> pa.Array:
+    """function(*columns), worked out for a few rows at a time, so that its work arrays stay small."""
+    starts = range(0, max(1, len(columns[0])), rows)
+    return pa.concat_arrays([function(*(c.slice(i, rows) for c in columns)) for i in starts])
+
+
 def gather(flat: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The ranges flat[begin : begin + length], one after another."""
     ends = np.cumsum(length)

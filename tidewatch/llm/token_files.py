@@ -19,10 +19,12 @@ from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from tidewatch.llm.pieces import PieceStore
+from tidewatch.llm.pieces import RUN_BYTES, PieceStore, in_slices
 from tidewatch.llm.simple8b import block_bounds, pack, unpack
 from tidewatch.llm.words import NOT_SPACE, text_runs
 
+# Documents that are packed or unpacked at a time.
+ROWS = 1024
 # Words of these letters and marks become the same tokens whether the marks touch them or not.
 PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-į]+)([.,;:!?]*)")
 
@@ -92,11 +94,11 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts and the bounds of each text's ids; a null text has none."""
         parts, bounds = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for _, run in text_runs(texts):
+        for _, run in text_runs(texts, RUN_BYTES):
             start, end, first = run.spans(NOT_SPACE)
 
-            def make(at: np.ndarray, run=run, start=start, end=end) -> tuple[np.ndarray, np.ndarray]:
-                return self._word_ids([run.text(a, b) for a, b in zip(start[at].tolist(), end[at].tolist(), strict=True)])
+            def make(at: np.ndarray, data=run.data.tobytes(), start=start, end=end) -> tuple[np.ndarray, np.ndarray]:
+                return self._word_ids([data[a:b].decode() for a, b in zip(start[at].tolist(), end[at].tolist(), strict=True)])
 
             count, ids = self.store.values(run.keys(start, end), make)
             bounds.append(bounds[-1][-1] + np.concatenate([[0], np.cumsum(count)])[first[1:]])
@@ -121,7 +123,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.seterr(over="ignore")
         before = 0
-        for batch in batches:
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
             ids, bounds = _with_end(*shared.value.encode(batch["_text"]), end_id)
             blocks, first_block = block_bounds(bounds)
             words, first_word = pack(ids, blocks)
@@ -150,6 +152,11 @@ def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 @F.arrow_udf(BinaryType())
 def _token_bytes(n_tokens: pa.Array, block_words: pa.Array, words: pa.Array) -> pa.Array:
+    np.seterr(over="ignore")
+    return in_slices(_unpacked, n_tokens, block_words, words, rows=ROWS)
+
+
+def _unpacked(n_tokens: pa.Array, block_words: pa.Array, words: pa.Array) -> pa.Array:
     count = n_tokens.to_numpy(zero_copy_only=False)
     bounds = np.concatenate([[0], np.cumsum(count)])
     blocks, first_block = block_bounds(bounds)

@@ -110,7 +110,7 @@ class TextRun:
         return self.data[start:end].tobytes().decode("utf-8", "replace")
 
 
-def text_runs(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, TextRun]]:
+def text_runs(column: pa.Array | pa.ChunkedArray, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, TextRun]]:
     """Split a string column into runs of whole texts; yields the row number of each run's first text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -125,7 +125,7 @@ def text_runs(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, TextRun
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     first = 0
     while first < len(column):
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + RUN_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + run_bytes, "right")) - 1)
         own = bounds[first : last + 1]
         yield first, TextRun(data[own[0] : own[-1]], own - own[0])
         first = last
