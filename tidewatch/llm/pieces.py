@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 # Longer runs of texts repeat more pieces, which are then looked up once.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 2 << 20
 # make(numbers of the missing pieces) -> (values per piece, all values in one array)
 Make = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -38,7 +38,7 @@ class PieceStore:
         self._clear()
 
     def _clear(self) -> None:
-        self._slot: dict[int, int] = {}
+        self._keys, self._slot = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # in order of key
         self._begin, self._length = np.zeros(1024, np.int64), np.zeros(1024, np.int64)
         self._flat, self._used = np.zeros(4096, self.dtype), 0
 
@@ -55,15 +55,19 @@ class PieceStore:
         `make` gets the numbers of one piece for each key that is not kept yet.
         """
         distinct, at, back = np.unique(keys, return_index=True, return_inverse=True)
-        if len(self._slot) + len(distinct) > self.capacity:
+        if len(self._keys) + len(distinct) > self.capacity:
             self._clear()
-        known = self._slot.get
-        slots = np.array([known(k, -1) for k in distinct.tolist()], np.int64)
+        place = np.searchsorted(self._keys, distinct)
+        slots = np.full(len(distinct), -1)
+        inside = np.flatnonzero(place < len(self._keys))
+        inside = inside[self._keys[place[inside]] == distinct[inside]]
+        slots[inside] = self._slot[place[inside]]
         new = np.flatnonzero(slots < 0)
         if len(new):
             length, flat = make(at[new])
-            slots[new] = np.arange(len(self._slot), len(self._slot) + len(new))
-            self._slot.update(zip(distinct[new].tolist(), slots[new].tolist(), strict=True))
+            slots[new] = np.arange(len(self._keys), len(self._keys) + len(new))
+            self._keys = np.insert(self._keys, place[new], distinct[new])
+            self._slot = np.insert(self._slot, place[new], slots[new])
             self._reserve("_begin", len(self._slot))
             self._reserve("_length", len(self._slot))
             self._reserve("_flat", self._used + len(flat))
