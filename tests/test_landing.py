@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from tidewatch.sources.feeds import read_feed
 from tidewatch.streaming.landing import QUARANTINE_SCHEMA, land_feed, read_landed
 
 
@@ -51,3 +52,26 @@ def test_batch_csv_binds_by_header_name(spark):
     assert [tuple(r) for r in rows] == [("R1", "Big cash", "ctr_threshold", '{"min_amt":10000}', None)]
     good, bad = split_malformed(read_raw_feed(spark, path))
     assert good.count() == 1 and bad.count() == 1
+
+
+def test_folder_feeds_and_old_files_land(spark):
+    root = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    out = dict(bronze_dir=f"{root}/bronze", quarantine_dir=f"{root}/quarantine", checkpoint_dir=f"{root}/checkpoint")
+    schema = "rule_id string, rule_name string, rule_type string, threshold_params string, effective_date string"
+    # Made-up rules, stored as Spark stores any table: a folder of part files.
+    rules = spark.createDataFrame([(f"R{i}", "n", "ctr_threshold", "{}", "N/A") for i in range(6)], schema)
+    rules.repartition(3).write.parquet(f"{root}/in/raw_rule.parquet")
+    assert land_feed(spark, f"{root}/in", "raw_rule", **out).count() == 6
+    late = f"{root}/in/raw_rule_late.parquet"
+    spark.createDataFrame([("R9", "n", "ctr_threshold", "{}", "")], schema).coalesce(1).write.parquet(late)
+    for name in os.listdir(late):
+        os.utime(os.path.join(late, name), (1_600_000_000, 1_600_000_000))
+    assert land_feed(spark, f"{root}/in", "raw_rule", **out).count() == 7
+    assert land_feed(spark, f"{root}/in", "raw_rule", **out).count() == 7
+
+
+def test_quoted_line_break_stays_in_its_value(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="feed-", dir="/tmp"), "rules.csv")
+    write(path, 'rule_id,rule_name\nR1,"two\nlines"\nR2,one\n')  # made up for the test
+    rows = read_feed(spark, path, ["rule_id", "rule_name"]).collect()
+    assert sorted((r.rule_id, r.rule_name) for r in rows) == [("R1", "two\nlines"), ("R2", "one")]

@@ -197,11 +197,9 @@ def watchlist_fuzzy_name_screen(txns: DataFrame, watchlist: DataFrame, min_simil
     pairs = names.join(bounded_broadcast(listed), "_len", "inner")
     longer = F.greatest(F.col("_len"), F.col("_wlen"))
     dist = F.levenshtein("counterparty_name_key", "entity_name_key")
-    scored = pairs.withColumn("_d", dist).withColumn(
-        "similarity", F.round(F.lit(1.0) - F.col("_d") / longer, 4)
-    )
+    scored = pairs.withColumn("similarity", F.lit(1.0) - dist / longer)
     return scored.where(F.col("similarity") >= F.lit(min_similarity)).select(
-        "counterparty_name_key", "entity_name_key", F.col("similarity").cast("double"), "txn_count", "account_count"
+        "counterparty_name_key", "entity_name_key", F.round("similarity", 4).alias("similarity"), "txn_count", "account_count"
     )
 
 
@@ -209,7 +207,8 @@ def below_threshold_sample(txns: DataFrame, params: DataFrame, seed: int = 42, f
                            buckets: int = 4096) -> DataFrame:
     """A seeded uniform sample without replacement of ceil(n / 10) rows just under each amount rule.
 
-    Every population row gets a seeded random key; the k smallest keys per
+    Every population row gets a key hashed from the seed and its content, so the
+    sample does not depend on file layout or row order; the k smallest keys per
     rule are taken without ranking the whole population in one task: key
     counts per (rule, key bucket) locate the bucket holding the k-th key, and
     only that bucket is ranked.
@@ -225,7 +224,9 @@ def below_threshold_sample(txns: DataFrame, params: DataFrame, seed: int = 42, f
     if not frames:
         return txns.select(F.lit(None).cast("string").alias("rule_id"), "transaction_id", "account_id",
                            "amount_usd").limit(0)
-    pop = reduce(lambda a, b: a.unionByName(b), frames).withColumn("_u", F.rand(seed))
+    pop = reduce(lambda a, b: a.unionByName(b), frames).withColumn(
+        "_u", F.pmod(F.xxhash64(F.lit(seed), "rule_id", "transaction_id", "account_id", "amount_usd"), F.lit(1 << 53)) / F.lit(
+            float(1 << 53)))
     pop = pop.withColumn("_b", F.floor(F.col("_u") * buckets).cast("int"))
     counts = pop.groupBy("rule_id", "_b").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("rule_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)

@@ -1,6 +1,7 @@
 """Batch readers for raw CSV feed files.
 
-Files have one header row and optional `"` quoting with doubled inner quotes.
+Files have one header row and optional `"` quoting with doubled inner quotes;
+quoted values may hold line breaks.
 Columns bind by header name, so a source system may reorder its columns;
 the null tokens '', 'N/A' and 'NULL' become NULL and every value stays text.
 """
@@ -18,7 +19,7 @@ CORRUPT_COLUMN = "_corrupt_record"
 
 
 def _csv(spark: SparkSession):
-    return spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+    return spark.read.option("header", True).option("escape", '"').option("multiLine", True)
 
 
 def read_raw_feed(spark: SparkSession, path: str) -> DataFrame:

@@ -22,14 +22,22 @@ from tidewatch.sources.storage import TableStore, list_dir
 from tidewatch.sources.tables import FEED_COLUMNS
 
 
+# The file source skips files older than this, compared with the newest file that it has seen.
+ANY_AGE = "36500d"
+
+
 def feed_schema(feed: str) -> StructType:
     return StructType([StructField(c, StringType()) for c in FEED_COLUMNS[feed]])
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, feed: str, file_format: str = "parquet") -> DataFrame:
-    """Stream of a feed's Parquet files in `landing_dir` (files named `<feed>*.parquet`), bound by name."""
-    return (spark.readStream.option("pathGlobFilter", f"{feed}*.{file_format}")
-            .schema(feed_schema(feed)).format(file_format).load(landing_dir))
+    """Stream of a feed's files in `landing_dir`, bound by name.
+
+    An entry named `<feed>*.<format>` is a file or a folder of part files. Files
+    count as new by name, however old their modification time is.
+    """
+    return (spark.readStream.option("maxFileAge", ANY_AGE)
+            .schema(feed_schema(feed)).format(file_format).load(f"{landing_dir}/{feed}*.{file_format}"))
 
 
 def read_landed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -83,8 +91,8 @@ def land_feed(spark: SparkSession, landing_dir: str, feed: str, bronze_dir: str,
     """
     if file_format == "csv":
         files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-                 .option("pathGlobFilter", f"{feed}*.csv")
-                 .option("maxFilesPerTrigger", files_per_batch).load(landing_dir).select("path"))
+                 .option("maxFileAge", ANY_AGE).option("maxFilesPerTrigger", files_per_batch)
+                 .load(f"{landing_dir}/{feed}*.csv").select("path"))
         query = (files.writeStream.foreachBatch(_csv_batch_writer(feed, bronze_dir, quarantine_dir))
                  .option("checkpointLocation", f"{checkpoint_dir}/files").trigger(availableNow=True).start())
         query.awaitTermination()
