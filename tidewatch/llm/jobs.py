@@ -19,7 +19,20 @@ from tidewatch.llm.token_files import read_token_files, write_token_files
 from tidewatch.session import checkpoint_root
 
 
+# Texts are long, so fewer rows than usual go to Python at a time.
+ROWS_PER_BATCH = 1000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Set the session's Arrow batches to ROWS_PER_BATCH rows, unless they are smaller already."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    rows = int(spark.conf.get(name))
+    if rows <= 0 or rows > ROWS_PER_BATCH:
+        spark.conf.set(name, ROWS_PER_BATCH)
+
+
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
