@@ -209,4 +209,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: s
         names, scores = ready[0].predict(texts)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
-    return predict(docs[text_col])
+    # a filter on the result would otherwise run the network a second time
+    return predict.asNondeterministic()(docs[text_col])
