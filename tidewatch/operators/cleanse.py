@@ -20,7 +20,7 @@ from tidewatch.functions.parsing import (
     parse_date,
     parse_timestamp,
 )
-from tidewatch.operators.common import MICROS_PER_DAY, bounded_broadcast, epoch_micros, with_window_buckets
+from tidewatch.operators.common import MICROS_PER_DAY, bounded_broadcast, epoch_micros, trailing_sum, with_frame_turns
 
 ID_NUMBER_PATTERN = r"^[0-9]{3}-[0-9]{2}-[0-9]{4}\z"
 
@@ -215,14 +215,14 @@ def add_velocity_and_gaps(typed: DataFrame, window_days: int = VELOCITY_WINDOW_D
     )
     gaps = active_day_gaps(typed)
     with_gaps = base.join(gaps, ["account_id", "transaction_date"], "left")
-    rows = with_window_buckets(with_gaps, "_us", width)
-    frame = Window.partitionBy("account_id", "_bucket").orderBy("_us").rangeBetween(-width, 0)
+    rows = with_frame_turns(with_gaps, "_us", width)
+    amount = F.coalesce("amount_usd", F.lit(0).cast("decimal(18,2)"))
     first_of_day = Window.partitionBy("account_id", "_bucket", "transaction_date").orderBy(
         "_us", *[F.col(c).asc_nulls_last() for c in GAP_TIE_BREAK]
     )
     out = (
-        rows.withColumn("rolling_7day_txn_sum", F.coalesce(F.sum("amount_usd").over(frame), F.lit(0).cast("decimal(28,2)")))
-        .withColumn("txn_count_velocity_7day", F.count(F.lit(1)).over(frame))
+        rows.withColumn("rolling_7day_txn_sum", trailing_sum(amount, "account_id").cast("decimal(28,2)"))
+        .withColumn("txn_count_velocity_7day", trailing_sum(F.lit(1), "account_id"))
         .where(F.col("_owner"))
         .withColumn("_rn", F.row_number().over(first_of_day))
         .withColumn(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest lookup table that is shipped whole to every executor.
@@ -60,3 +60,35 @@ def with_window_buckets(df: DataFrame, micros_col: str, width: int, bucket_col:
         .withColumn(owner_col, F.col("_copy.o"))
         .drop("_copy")
     )
+
+
+def with_frame_turns(df: DataFrame, micros_col: str, width: int) -> DataFrame:
+    """Bucketed rows with `_turn`: when a row enters the frame or, for a context copy, when it has left it.
+
+    Trailing frames then need running totals only, so their cost grows with
+    the rows of a bucket and not with the rows of each frame.
+    """
+    us = F.col(micros_col)
+    return with_window_buckets(df, micros_col, width).withColumn("_turn", F.when(F.col("_owner"), us).otherwise(us + width + 1))
+
+
+def trailing_sum(value: Column, *keys: str) -> Column:
+    """Sum of `value`, never NULL in a row, over the trailing frame [t - width, t] of rows from `with_frame_turns`.
+
+    The context starts inside the frame as a whole, and each of its rows is
+    taken off at its turn.
+    """
+    ordered = Window.partitionBy(*keys, "_bucket").orderBy("_turn")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    nothing = value - value
+    return F.sum(F.when(F.col("_owner"), nothing).otherwise(value)).over(whole) + F.sum(
+        F.when(F.col("_owner"), value).otherwise(-value)).over(so_far)
+
+
+def earlier_min(value: Column, *keys: str) -> Column:
+    """Smallest non-NULL `value` over the frame [t - width, t) of rows from `with_frame_turns`."""
+    rows = Window.partitionBy(*keys, "_bucket")
+    entered = rows.orderBy("_turn").rangeBetween(Window.unboundedPreceding, -1)
+    not_left = rows.orderBy(F.desc("_turn")).rangeBetween(Window.unboundedPreceding, -1)
+    return F.least(F.min(F.when(F.col("_owner"), value)).over(entered), F.min(F.when(~F.col("_owner"), value)).over(not_left))

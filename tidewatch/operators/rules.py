@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.config import RULE_PARAM_KEYS
@@ -19,8 +19,10 @@ from tidewatch.operators.common import (
     MICROS_PER_DAY,
     MICROS_PER_HOUR,
     collect_config,
+    earlier_min,
     epoch_micros,
-    with_window_buckets,
+    trailing_sum,
+    with_frame_turns,
 )
 
 PARAM_TYPES = {
@@ -85,10 +87,9 @@ def detect_structuring(txns: DataFrame, params: DataFrame, direction: str = "deb
             & F.col("amount_usd").between(F.lit(r["min_amt"]), F.lit(r["max_amt"]))
         ).select("account_id", "transaction_id", "transaction_timestamp",
                  epoch_micros(F.col("transaction_timestamp")).alias("_us"))
-        frame = Window.partitionBy("account_id", "_bucket").orderBy("_us").rangeBetween(-width, 0)
         hits = (
-            with_window_buckets(cand, "_us", width)
-            .withColumn("cluster_count", F.count(F.lit(1)).over(frame))
+            with_frame_turns(cand, "_us", width)
+            .withColumn("cluster_count", trailing_sum(F.lit(1), "account_id"))
             .where(F.col("_owner") & (F.col("cluster_count") >= F.lit(int(r["min_count"]))))
         )
         latest = hits.groupBy("account_id").agg(
@@ -124,10 +125,9 @@ def detect_rapid_movement(txns: DataFrame, params: DataFrame) -> DataFrame:
         ).select("account_id", "transaction_id", "transaction_timestamp", "amount_usd", "direction",
                  epoch_micros(F.col("transaction_timestamp")).alias("_us"))
         credit = F.when((F.col("direction") == "credit") & (F.col("amount_usd") >= F.lit(r["min_amt"])), F.col("amount_usd"))
-        frame = Window.partitionBy("account_id", "_bucket").orderBy("_us").rangeBetween(-width, -1)
         hits = (
-            with_window_buckets(rows, "_us", width)
-            .withColumn("_inbound", F.min(credit).over(frame))
+            with_frame_turns(rows, "_us", width)
+            .withColumn("_inbound", earlier_min(credit, "account_id"))
             .where(F.col("_owner") & (F.col("direction") == "debit") & F.col("_inbound").isNotNull()
                    & (F.col("amount_usd") >= F.lit(pct) * F.col("_inbound")))
         )
