@@ -15,11 +15,12 @@ import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewatch.config import AS_OF, DISPOSITION_SEED
 from tidewatch.operators import cleanse, kpis, quality, rules, scoring, star
 from tidewatch.session import checkpoint_root
-from tidewatch.sources.storage import TableStore, list_dir
+from tidewatch.sources.storage import TableStore, list_dir, path_exists
 from tidewatch.sources.tables import read_case_outcomes, read_feed_table
 
 INPUT_TABLES = ("raw_customer", "raw_account", "raw_transactions", "raw_watchlist", "raw_rule", "case_outcomes")
@@ -38,9 +39,13 @@ def _code_fingerprint() -> str:
     return h.hexdigest()[:12]
 
 
+def _absolute(source_dir: str) -> str:
+    return source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+
+
 def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
     """Digest of the input location and each input's files (name, size, modification time)."""
-    h = hashlib.md5(os.path.abspath(source_dir).encode() if "://" not in source_dir else source_dir.encode())
+    h = hashlib.md5(_absolute(source_dir).encode())
     base = source_dir.rstrip("/")
     for name in INPUT_TABLES:
         path = f"{base}/{name}.parquet"
@@ -49,8 +54,41 @@ def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
     return h.hexdigest()[:16]
 
 
+HISTORY_SCHEMA = "run_dir string, input_key string, as_of date, finished_at timestamp"
+
+
+def _history_path(spark: SparkSession, source_dir: str) -> str:
+    return f"{checkpoint_root(spark)}/tidewatch-history/{hashlib.md5(_absolute(source_dir).encode()).hexdigest()[:16]}"
+
+
+def complete_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The runs over a feed folder of which every table was written."""
+    path = _history_path(spark, source_dir)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(path)
+
+
+def previous_run(spark: SparkSession, source_dir: str, input_key: str) -> MonitoringRun | None:
+    """The last complete run over other contents of the same feed folder.
+
+    A run repeated over the same contents thus has the same predecessor, and
+    finds the tables that it has already written.
+    """
+    latest = complete_runs(spark, source_dir).where(F.col("input_key") != input_key).orderBy(
+        F.desc("finished_at"), "run_dir").first()
+    if latest is None:
+        return None
+    if not path_exists(spark, latest["run_dir"]):
+        raise FileNotFoundError(f"the tables of the previous run are missing: {latest['run_dir']}")
+    return MonitoringRun(spark, source_dir, run_dir=latest["run_dir"], as_of=latest["as_of"])
+
+
 class MonitoringRun:
-    """All tables of one monitoring run over `source_dir`, written under `run_dir`."""
+    """All tables of one monitoring run over `source_dir`, written under `run_dir`.
+
+    The dimensions, the transaction fact and the risk snapshot are merged with those of `prev`.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str, run_dir: str | None = None, as_of: dt.date = AS_OF,
                  run_ts: dt.datetime | None = None, seed: int = DISPOSITION_SEED, prev: "MonitoringRun | None" = None):
@@ -59,10 +97,11 @@ class MonitoringRun:
         self.as_of = as_of
         self.seed = seed
         self.prev = prev
+        self.input_key = input_fingerprint(spark, source_dir)
         if run_dir is None:
-            key = f"{input_fingerprint(spark, source_dir)}-{_code_fingerprint()}-{as_of.isoformat()}-{seed}"
+            key = f"{self.input_key}-{_code_fingerprint()}-{as_of.isoformat()}-{seed}"
             if prev is not None:
-                key += f"-after-{os.path.basename(prev.store.root)}"
+                key += f"-after-{hashlib.md5(prev.store.root.encode()).hexdigest()[:12]}"
             run_dir = f"{checkpoint_root(spark)}/tidewatch-runs/{key}"
         self.store = TableStore(spark, run_dir)
         self._run_ts = run_ts
@@ -301,6 +340,15 @@ class MonitoringRun:
         if audit_log_dir:
             self.append_to_audit_log(audit_log_dir, "gate_bronze_to_silver")
             self.append_to_audit_log(audit_log_dir, "gate_silver_to_gold")
+        self._add_to_history()
+
+    def _add_to_history(self) -> None:
+        """List this run as complete, once, so that the next one merges with it."""
+        if complete_runs(self.spark, self.source_dir).where(F.col("run_dir") == self.store.root).isEmpty():
+            self.spark.range(1).select(
+                F.lit(self.store.root).alias("run_dir"), F.lit(self.input_key).alias("input_key"),
+                F.lit(self.as_of).alias("as_of"), F.current_timestamp().alias("finished_at"),
+            ).write.mode("append").parquet(_history_path(self.spark, self.source_dir))
 
 
 # Every stored table of a run, in an order where each one's inputs come first.
@@ -319,8 +367,8 @@ _RUNS: dict[tuple, MonitoringRun] = {}
 
 
 def monitoring_run(spark: SparkSession, source_dir: str) -> MonitoringRun:
-    """The shared default run over `source_dir` (as of the monitoring date, default seed)."""
-    key = (id(spark), source_dir.rstrip("/"), input_fingerprint(spark, source_dir))
-    if key not in _RUNS:
-        _RUNS[key] = MonitoringRun(spark, source_dir)
+    """The shared default run over `source_dir` (as of the monitoring date, default seed), after the last complete one."""
+    key, contents = (id(spark), source_dir.rstrip("/")), input_fingerprint(spark, source_dir)
+    if key not in _RUNS or _RUNS[key].input_key != contents:
+        _RUNS[key] = MonitoringRun(spark, source_dir, prev=previous_run(spark, source_dir, contents))
     return _RUNS[key]
