@@ -162,6 +162,14 @@ def test_edited_benchmark_items_are_found_and_clean_texts_are_not(spark):
     assert find_benchmark_items(docs, bench.limit(0)).count() == 0
 
 
+def test_items_with_every_fifth_word_replaced_are_found(spark):
+    item = [f"q{i}" for i in range(20)]
+    edited = [f"other{i}" if i % 5 == 4 else w for i, w in enumerate(item)]
+    bench = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    docs = _docs(spark, ["some text " + " ".join(edited) + " and more", "q3 q4 q5 is all that this text shares with it"])
+    assert [(r.doc_id, r.first_word, r.last_word) for r in find_benchmark_items(docs, bench).collect()] == [(0, 2, 20)]
+
+
 def test_language_of_held_out_documents(spark):
     rng = random.Random(8)
     syllables = {"aa": ["ba", "ko", "ri", "sum"], "bb": ["tch", "eu", "on", "ple"], "cc": ["ñi", "za", "dor", "ue"]}

@@ -1,12 +1,12 @@
-"""Benchmark items in training documents: rare n-gram seeds, then Smith-Waterman alignment.
+"""Benchmark items in training documents: n-gram seeds, then Smith-Waterman alignment.
 
 The items are a query set that is small beside the corpus. They are searched in
 blocks of bounded size, each sent to all executors, so documents never move:
 
-1. count in how many documents each n-gram of the block occurs;
-2. take the rarest n-gram of every stretch of an item as a seed, however common
-   the item itself has become in the corpus;
-3. align an item with the passage around its seeds, which also finds copies with
+1. every n-gram of an item is a seed, so one that an edit left intact is enough;
+2. a passage around seeds is set aside if too few of its words are the item's to
+   reach the limit, which no alignment could change;
+3. the item is aligned with each passage left, which also finds copies with
    replaced, inserted or missing words.
 """
 
@@ -25,12 +25,13 @@ from tidewatch.llm.licence_scan import word_keys
 from tidewatch.llm.words import mix, text_runs, windows
 
 SEED_WORDS = 3
-SEED_STRETCH = 3
 # Share of an item's words that must match, less one for each word replaced, added or left out.
 MIN_SCORE = 0.4
 # Items are searched in blocks of at most this many characters.
 BLOCK_CHARS = 16_000_000
 ALIGN_CELLS = 2_000_000
+# Places where an item may begin are looked at in parts of about this many.
+PLACES = 1_000_000
 
 
 class Items(NamedTuple):
@@ -40,6 +41,12 @@ class Items(NamedTuple):
     first: np.ndarray  # first place of each seed in `item` and `at`, one entry more
     item: np.ndarray
     at: np.ndarray
+    own: np.ndarray  # keys of each item's words, sorted
+
+
+def _own_words(words: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """Keys that tell in which item a word stands."""
+    return mix(words + mix(item.astype(np.uint64) + np.uint64(1)))
 
 
 def _items(ids: list, texts: list[str]) -> Items:
@@ -57,18 +64,8 @@ def _items(ids: list, texts: list[str]) -> Items:
     flat, item, at = np.concatenate(keys), np.concatenate(item), np.concatenate(at)
     order = np.argsort(flat, kind="stable")
     seeds, first = np.unique(flat[order], return_index=True)
-    return Items(ids, words, seeds, np.append(first, len(flat)), item[order], at[order])
-
-
-def _rarest(items: Items, documents: np.ndarray) -> Items:
-    """Keep the rarest n-gram of each stretch of SEED_STRETCH, the first one of equals."""
-    count = np.repeat(documents, np.diff(items.first))
-    seed = np.repeat(np.arange(len(items.seeds)), np.diff(items.first))
-    order = np.lexsort((items.at, count, items.at // SEED_STRETCH, items.item))
-    stretch = np.stack([items.item[order], items.at[order] // SEED_STRETCH])
-    best = np.sort(order[np.append(True, (np.diff(stretch) != 0).any(axis=0))]) if len(order) else order
-    kept, first = np.unique(seed[best], return_index=True)
-    return Items(items.ids, items.words, items.seeds[kept], np.append(first, len(best)), items.item[best], items.at[best])
+    own = np.unique(_own_words(np.concatenate(words), np.repeat(np.arange(len(words)), [len(w) for w in words])))
+    return Items(ids, words, seeds, np.append(first, len(flat)), item[order], at[order], own)
 
 
 class SeedIndex:
@@ -117,26 +114,54 @@ def _padded(parts: list[np.ndarray], filler: int) -> np.ndarray:
     return out
 
 
-def find_in_run(items: Items, index: SeedIndex, keys: np.ndarray, first: np.ndarray,
-                min_score: float) -> list[tuple[int, int, float, int, int]]:
-    """(text, item, score, first word, last word) of the best alignment of each item found in each text."""
-    grams, at = windows(keys, first, SEED_WORDS)
-    hit, seed = index.find(grams)
-    if not len(hit):
-        return []
+def _parts(sizes: np.ndarray, limit: int) -> list[np.ndarray]:
+    """Consecutive numbers in parts whose sizes add up to about `limit`."""
+    return np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1)
+
+
+def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, one range after another."""
+    return np.repeat(start - (np.cumsum(size) - size), size) + np.arange(int(size.sum()))
+
+
+def _passages(items: Items, own: SeedIndex, size: np.ndarray, keys: np.ndarray, first: np.ndarray, at: np.ndarray,
+              seed: np.ndarray, min_score: float) -> np.ndarray:
+    """Rows of text, item, first word and end of the passages that may hold an item, given the places of seeds."""
     times = np.diff(items.first)[seed]
-    place = np.repeat(items.first[seed] - (np.cumsum(times) - times), times) + np.arange(int(times.sum()))
-    word = np.repeat(at[hit], times)
+    place = _ranges(items.first[seed], times)
+    word = np.repeat(at, times)
     item, begin = items.item[place], word - items.at[place]  # where the item would begin
     text = np.searchsorted(first, word, "right") - 1
-    size = np.array([len(w) for w in items.words])
     order = np.lexsort((begin, item, text))
     text, item, begin = text[order], item[order], begin[order]
     opens = np.flatnonzero(np.append(True, (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(begin) > size[item[1:]] // 2)))
     closes = np.append(opens[1:], len(text)) - 1
-    slack = size[item[opens]] // 4 + 2
-    low = np.maximum(begin[opens] - slack, first[text[opens]])
-    high = np.minimum(begin[closes] + size[item[opens]] + slack, first[text[opens] + 1])
+    text, item = text[opens], item[opens]
+    slack = ((1 - min_score) * size[item]).astype(np.int64) + 1  # more added words leave too low a score
+    low = np.maximum(begin[opens] - slack, first[text])
+    high = np.minimum(begin[closes] + size[item] + slack, first[text + 1])
+    enough = np.zeros(len(item), bool)
+    for part in _parts(high - low, PLACES):
+        width = (high - low)[part]
+        hit, _ = own.find(_own_words(keys[_ranges(low[part], width)], np.repeat(item[part], width)))
+        known = np.bincount(np.repeat(np.arange(len(part)), width)[hit], minlength=len(part))
+        enough[part] = known >= min_score * size[item[part]]
+    return np.stack([text, item, low, high])[:, enough]
+
+
+def find_in_run(items: Items, index: SeedIndex, own: SeedIndex, keys: np.ndarray, first: np.ndarray,
+                min_score: float) -> list[tuple[int, int, float, int, int]]:
+    """(text, item, score, first word, last word) of the best alignment of each item found in each text."""
+    grams, at = windows(keys, first, SEED_WORDS)
+    hit, seed = index.find(grams)
+    if not len(hit):
+        return []
+    at, size = at[hit], np.array([len(w) for w in items.words])
+    starts = np.flatnonzero(np.append(True, np.diff(np.searchsorted(first, at, "right")) != 0))  # first seed of each text
+    edge = np.append(starts, len(at))
+    text, item, low, high = np.concatenate([
+        _passages(items, own, size, keys, first, at[edge[p[0]] : edge[p[-1] + 1]], seed[edge[p[0]] : edge[p[-1] + 1]], min_score)
+        for p in _parts(np.add.reduceat(np.diff(items.first)[seed], starts), PLACES)], axis=1)
     best: dict[tuple[int, int], tuple[int, float, int, int]] = {}
     group = np.argsort(high - low, kind="stable")
     done = 0
@@ -145,45 +170,19 @@ def find_in_run(items: Items, index: SeedIndex, keys: np.ndarray, first: np.ndar
         part = group[done : done + max(1, ALIGN_CELLS // width)]
         part = part[(high - low)[part] <= width]
         done += len(part)
-        wanted = [items.words[i] for i in item[opens[part]]]
+        wanted = [items.words[i] for i in item[part]]
         passages = [keys[a:b] for a, b in zip(low[part], high[part], strict=True)]
         score, last = align(_padded(wanted, 1), _padded(passages, 2))
-        for n in np.flatnonzero(score >= min_score * size[item[opens[part]]]):
+        for n in np.flatnonzero(score >= min_score * size[item[part]]):
             head = passages[n][: last[n] + 1]
             _, back = align(wanted[n][None, ::-1], head[None, ::-1])
-            key = int(text[opens[part[n]]]), int(item[opens[part[n]]])
+            key = int(text[part[n]]), int(item[part[n]])
             start = int(low[part[n]] - first[key[0]])
             found = (float(score[n] / size[key[1]]), start + len(head) - 1 - int(back[0]), start + int(last[n]))
             best[key] = max(best.get(key, (-1.0, 0, 0)), found, key=lambda f: (f[0], -f[1]))
     return [(*key, *found) for key, found in sorted(best.items())]
 
 
-def _document_counts(docs: DataFrame, items: Items) -> np.ndarray:
-    """In how many documents each n-gram of the block occurs; at most one row per n-gram reaches the driver."""
-    shared = docs.sparkSession.sparkContext.broadcast(items.seeds)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        np.seterr(over="ignore")
-        index = SeedIndex(shared.value)
-        total = np.zeros(len(shared.value), np.int64)
-        for batch in batches:
-            for _, run in text_runs(batch["_text"]):
-                keys, first = word_keys(run)
-                grams, at = windows(keys, first, SEED_WORDS)
-                hit, seed = index.find(grams)
-                text = np.searchsorted(first, at[hit], "right")
-                _, once = np.unique(mix(seed.astype(np.uint64) + mix(text.astype(np.uint64))), return_index=True)
-                total += np.bincount(seed[once], minlength=len(total))
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["seed", "documents"])
-
-    rows = docs.select("_text").mapInArrow(count, "seed long, documents long").groupBy("seed").agg(F.sum("documents"))
-    out = np.zeros(len(items.seeds), np.int64)
-    for seed, documents in rows.toLocalIterator():
-        out[seed] = documents
-    return out
-
-
 def _blocks(items: DataFrame) -> Iterator[Items]:
     ids, texts, size = [], [], 0
     for item_id, text in items.toLocalIterator():
@@ -213,8 +212,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
     wanted = items.select(item_id_col, item_text_col).where(F.col(item_text_col).isNotNull()).distinct()
     found = docs.sparkSession.createDataFrame([], schema)
     for block in _blocks(wanted):
-        rarest = _rarest(block, _document_counts(rows, block))
-        found = found.unionByName(rows.mapInArrow(_search(rows.sparkSession, rarest, to_arrow_type(types[1]), min_score), schema))
+        found = found.unionByName(rows.mapInArrow(_search(rows.sparkSession, block, to_arrow_type(types[1]), min_score), schema))
     return found.withColumnsRenamed({"_id": id_col, "_item": item_id_col})
 
 
@@ -224,11 +222,11 @@ def _search(spark: SparkSession, block: Items, item_type: pa.DataType, min_score
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.seterr(over="ignore")
         items = shared.value
-        index = SeedIndex(items.seeds)
+        index, own = SeedIndex(items.seeds), SeedIndex(items.own)
         for batch in batches:
             found = []
             for at, run in text_runs(batch["_text"]):
-                found += [(at + t, *rest) for t, *rest in find_in_run(items, index, *word_keys(run), min_score)]
+                found += [(at + t, *rest) for t, *rest in find_in_run(items, index, own, *word_keys(run), min_score)]
             text, item, score, first, last = zip(*found, strict=True) if found else ([],) * 5
             yield pa.RecordBatch.from_arrays(
                 [batch["_id"].take(pa.array(text, pa.int64())), pa.array([items.ids[i] for i in item], item_type),
