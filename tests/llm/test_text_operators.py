@@ -104,6 +104,22 @@ def test_lines_of_a_host_are_cut_and_empty_documents_dropped(spark):
     assert kept == {**{i: f"\n{t}" for i, t in enumerate(own)}, **{8 + i: t for i, t in enumerate(copies)}}
 
 
+def test_edited_copies_do_not_make_their_lines_the_hosts_own(spark):
+    rng = random.Random(12)
+    words = [f"v{i}" for i in range(5000)]
+    original = rng.sample(words, 150)
+    texts = []
+    for i in range(1000):
+        copy = list(original)
+        copy[rng.randrange(150)] = f"edit{i}"
+        texts.append("\n".join(" ".join(copy[j : j + 25]) for j in range(0, 150, 25)))
+    menu, footer = " ".join(rng.sample(words, 20)), " ".join(rng.sample(words, 40))
+    stubs = ["\n".join((menu, " ".join(rng.sample(words, 8)), footer)) for _ in range(100)]
+    docs = spark.createDataFrame([(i, "copies" if i < 1000 else "stubs", t) for i, t in enumerate(texts + stubs)],
+                                 "doc_id long, source string, text string")
+    assert {r.doc_id: r.text for r in clean_documents(docs).collect()} == dict(enumerate(texts))
+
+
 def test_byte_bpe_matches_the_library_and_round_trips(spark):
     path = tokenizer_file("byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:

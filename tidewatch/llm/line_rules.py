@@ -3,9 +3,9 @@
 A line that many different documents of one host carry is part of the site,
 not of the text. Such lines are taken out, and a document of which little is
 left is rejected. Copies of one text are no evidence that its lines belong to
-the site, so documents that share a line count as one if their other lines have
-the same smallest key of three words. That always holds for exact copies, mostly
-for near copies, and hardly ever for documents that have just the line in common.
+the site, so a group of near copies, confirmed on their full sets of word
+shingles, counts as one document. Only texts with a line that more than the
+allowed number of different texts of their host carry are compared.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.llm.near_duplicates import near_duplicate_groups
 from tidewatch.llm.words import NOT_SPACE, TextRun, byte_set, mix, sequence_keys, text_runs, windows
 from tidewatch.sources.storage import materialize
 
@@ -24,14 +25,13 @@ SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
-VERSION_WORDS = 3
 # A line is the host's own if more than this many different documents of the host have it.
 MAX_DOCUMENTS_PER_LINE = 10
 # A document is depleted if less than this share of its words is left.
 MIN_PERCENT_LEFT = 20
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-_FIELDS = ", ".join(f"{c} long" for c in _COUNTS) + ", lines array<struct<key long, words long, version long>>"
+_FIELDS = ", ".join(f"{c} long" for c in _COUNTS) + ", lines array<struct<key long, words long>>"
 
 
 def _per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -40,25 +40,8 @@ def _per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(sums[bounds])
 
 
-def _versions(lower: np.ndarray, first: np.ndarray, word_from: np.ndarray, first_line: np.ndarray) -> np.ndarray:
-    """For each line, the smallest key of VERSION_WORDS words among those that start in the text's other lines."""
-    keys, at = windows(lower, first, VERSION_WORDS)
-    edge = np.append(np.searchsorted(at, word_from), len(at))
-    least = np.full(len(word_from), np.iinfo(np.uint64).max, np.uint64)
-    some = np.diff(edge) > 0
-    if some.any():
-        least[some] = np.minimum.reduceat(keys, edge[:-1][some])
-    lines = np.diff(first_line)
-    starts = first_line[:-1][lines > 0]
-    if not len(starts):
-        return least
-    smallest = np.repeat(np.minimum.reduceat(least, starts), lines[lines > 0])
-    others = np.where(least == smallest, np.iinfo(np.uint64).max, least)
-    return np.where(least == smallest, np.repeat(np.minimum.reduceat(others, starts), lines[lines > 0]), smallest)
-
-
 def text_counts(run: TextRun) -> tuple[dict[str, np.ndarray], np.ndarray, list[np.ndarray]]:
-    """Counts of each text, its first line with words, and of those lines the keys, word counts and version keys."""
+    """Counts of each text, its first line with words, and of those lines the keys and word counts."""
     start, end, first = run.spans(NOT_SPACE)
     text_of_word = np.repeat(np.arange(len(run), dtype=np.uint64), np.diff(first))
     chars = np.concatenate([[0], np.cumsum((run.data & 0xC0) != 0x80)])
@@ -91,8 +74,7 @@ def text_counts(run: TextRun) -> tuple[dict[str, np.ndarray], np.ndarray, list[n
         "n_dup_lines": np.diff(first_line) - distinct,
         "n_repeat_words": _per_text(np.cumsum(cover[:-1]) > 0, first),
     }
-    lines = [sequence_keys(lower, word_from, word_to).view(np.int64), word_to - word_from,
-             _versions(lower, first, word_from, first_line).view(np.int64)]
+    lines = [sequence_keys(lower, word_from, word_to).view(np.int64), word_to - word_from]
     return counts, first_line, lines
 
 
@@ -100,20 +82,38 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     np.seterr(over="ignore")
     for batch in batches:
         columns: dict[str, list[np.ndarray]] = {c: [np.zeros(0, np.int64)] for c in _COUNTS}
-        offsets, parts = [np.zeros(1, np.int64)], [[np.zeros(0, np.int64)] * 3]
+        offsets, parts = [np.zeros(1, np.int64)], [[np.zeros(0, np.int64)] * 2]
         for _, run in text_runs(batch["_text"]):
             counts, first_line, lines = text_counts(run)
             for c, values in counts.items():
                 columns[c].append(values)
             offsets.append(first_line[1:] + offsets[-1][-1])
             parts.append(lines)
-        lines = pa.StructArray.from_arrays([pa.array(np.concatenate(p)) for p in zip(*parts, strict=True)],
-                                           ["key", "words", "version"])
+        lines = pa.StructArray.from_arrays([pa.array(np.concatenate(p)) for p in zip(*parts, strict=True)], ["key", "words"])
         yield pa.RecordBatch.from_arrays(
-            [batch["_id"], batch["_key"], batch["_host"],
+            [batch["_id"], batch["_key"], batch["_host"], batch["_copy"],
              *(pa.array(np.concatenate(columns[c]).astype(np.int64)) for c in _COUNTS),
              pa.ListArray.from_arrays(pa.array(np.concatenate(offsets).astype(np.int32)), lines)],
-            ["_id", "_key", "_host", *_COUNTS, "lines"])
+            ["_id", "_key", "_host", "_copy", *_COUNTS, "lines"])
+
+
+def _among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose `_copy` is in `wanted`, and few others: a bit table of fixed size, so that no text is shuffled."""
+    word, bit = F.shiftrightunsigned("_copy", 46), F.expr("CAST(shiftrightunsigned(_copy, 40) & 63 AS int)")
+    table = wanted.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(
+        F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    return texts.withColumn("_word", word).join(F.broadcast(table), "_word").where(F.getbit("_bits", bit) == 1).select(*texts.columns)
+
+
+def _host_lines(lines: DataFrame, texts: DataFrame, max_documents: int) -> DataFrame:
+    """The lines (host_line, _row, at, words) that more than `max_documents` documents have, near copies counted as one."""
+    often = lines.groupBy("host_line").agg(F.countDistinct("_copy").alias("texts")).where(
+        F.col("texts") > max_documents).select("host_line")
+    shared = materialize(lines.join(often, "host_line"), "shared-lines")
+    groups = near_duplicate_groups(_among(texts, shared), "_copy", "_text").select("_copy", "component_id").distinct()
+    frequent = shared.select("host_line", "_copy").distinct().join(groups, "_copy").groupBy("host_line").agg(
+        F.countDistinct("component_id").alias("documents")).where(F.col("documents") > max_documents).select("host_line")
+    return shared.join(frequent, "host_line")
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
@@ -128,20 +128,18 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Repeated rows are judged one by one and alike.
     """
     rows = docs.select(F.col(id_col).alias("_id"), _text_key(docs, id_col, text_col, host_col).alias("_key"),
-                       F.col(host_col).cast("string").alias("_host"), F.col(text_col).alias("_text"))
+                       F.col(host_col).cast("string").alias("_host"), F.xxhash64(text_col).alias("_copy"), F.col(text_col).alias("_text"))
     id_type = rows.schema["_id"].dataType.simpleString()
-    found = materialize(rows.mapInArrow(_describe, f"_id {id_type}, _key long, _host string, {_FIELDS}").withColumn(
+    found = materialize(rows.mapInArrow(_describe, f"_id {id_type}, _key long, _host string, _copy long, {_FIELDS}").withColumn(
         "_row", F.monotonically_increasing_id()), "document-lines")
 
-    lines = found.select("_row", "_host", F.posexplode("lines").alias("at", "line")).select(
-        "_row", "line.version", "at", F.col("line.words").alias("words"), F.xxhash64("_host", "line.key").alias("host_line"))
-    frequent = lines.groupBy("host_line").agg(F.countDistinct("version").alias("documents")).where(
-        F.col("documents") > max_documents).select("host_line")
-    removed = lines.join(frequent, "host_line").groupBy("_row").agg(
+    lines = found.select("_row", "_host", "_copy", F.posexplode("lines").alias("at", "line")).select(
+        "_row", "_copy", "at", F.col("line.words").alias("words"), F.xxhash64("_host", "line.key").alias("host_line"))
+    removed = _host_lines(lines, rows.select("_copy", "_text"), max_documents).groupBy("_row").agg(
         F.sort_array(F.collect_list("at")).alias("host_lines"), F.sum("words").alias("_removed"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     words_left = F.col("n_words") - F.coalesce("_removed", F.lit(0))
-    return found.drop("lines").join(removed, "_row", "left").select(
+    return found.drop("lines", "_copy").join(removed, "_row", "left").select(
         F.col("_id").alias(id_col), F.col("_key").alias("text_key"), *_COUNTS,
         F.coalesce("host_lines", F.array().cast("array<int>")).alias("host_lines"), words_left.alias("words_left"),
         base_failed.alias("base_failed"),
