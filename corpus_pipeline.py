@@ -26,9 +26,15 @@ def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 
 def language_filter(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without a language and give the others the predicted one."""
+    """Drop documents without a letter and give the others the predicted language.
+
+    If no document has a language to learn from, those with a letter stay as they are.
+    """
     use_small_batches(spark)
-    found = docs.withColumn("_found", identify_languages(docs, fit_language_model(docs)))
+    model = fit_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_found", identify_languages(docs, model))
     return found.where(F.col("_found.lang_pred") != UNDETERMINED).select(
         *(F.col("_found.lang_pred").alias(c) if c == "lang" else F.col(c) for c in docs.columns))
 

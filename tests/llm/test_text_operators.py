@@ -14,6 +14,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+from corpus_pipeline import language_filter
 from tidewatch.llm import language_id, licence_scan, page_text
 from tidewatch.llm.byte_bpe import byte_pair_codec
 from tidewatch.llm.decontamination import find_benchmark_items, remove_contaminated
@@ -199,6 +200,12 @@ def test_language_of_held_out_documents(spark):
     assert language_id.fit_language_model(docs.limit(0)) is None
 
 
+def test_documents_without_any_language_label_stay(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "漢字", None), (3, "12 !?", None), (4, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert sorted(tuple(r) for r in language_filter(spark, docs, "").collect()) == [(1, "some text", None), (2, "漢字", None)]
+
+
 def test_gradient_of_the_language_network():
     rng = np.random.default_rng(0)
     weights = {k: v.astype(float) for k, v in language_id._new_weights(3, rng).items()}
