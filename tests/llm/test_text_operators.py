@@ -240,6 +240,12 @@ def test_page_marginals_match_enumeration_and_held_out_pages():
     assert sum(right) >= 95
 
 
+def test_all_names_of_an_element_count():
+    names = " ".join(["wide"] * 60)
+    article, menu = (page_text.parse_page(f"<div class='{names}' id={x}>A</div>").features[1] for x in ("article", "menu"))
+    assert article != menu
+
+
 def test_page_text_of_whole_and_broken_pages(spark):
     extract = page_text.page_text_extractor(spark)
     html = ["<html><head><title>T</title><script>if(a<b)x()</script></head><body><nav><a href=/>Home</a></nav><article><h1>Big &amp; "

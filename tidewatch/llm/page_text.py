@@ -33,6 +33,8 @@ SCOPES = frozenset("ul ol dl table html body".split())
 FEATURES = 1 << 13
 KINDS = 64
 TEXT = "#text"
+# Features of elements with longer names are not kept for the next element.
+CACHED_CHARS = 200
 
 
 class Page(NamedTuple):
@@ -114,7 +116,8 @@ class PageParser(HTMLParser):
             found = dict(attrs)
             names = " ".join(found.get(k) or "" for k in ("class", "id", "role", "itemprop") if k in found)
             label = int(found["data-main"] or 0) if (found.get("data-main") or "") in ("0", "1") else -1
-            self.open.append((tag, self._node(tag, _element_features(tag, names[:200]), label)))
+            features = _element_features if len(names) <= CACHED_CHARS else _element_features.__wrapped__
+            self.open.append((tag, self._node(tag, features(tag, names), label)))
 
     def handle_endtag(self, tag: str) -> None:
         if self.unseen:
