@@ -240,6 +240,22 @@ def test_page_marginals_match_enumeration_and_held_out_pages():
     assert sum(right) >= 95
 
 
+@pytest.mark.parametrize(("html", "blocks"), [
+    ("<div>A <button>x</div><p>B</p>", ["A", "B"]),
+    ("<body><select><option>x<p>A</p>B</body>", ["A", "B"]),
+    ("<body><object>x<div>A</div><svg><g></svg><p>B</p>", ["A", "B"]),
+    ("<p>A <button>x<div>y</div></button> B</p><p>C", ["A B", "C"]),
+    ("<div>A<svg><title>x</title><canvas><p>y</p></canvas></svg>B</div>", ["AB"]),
+    ("<head><title>x</title><meta charset=utf-8><p>A</p>B", ["A", "B"]),
+    ("<head><title>x</title>A<p>B", ["A", "B"]),
+    ("<head><noscript><p>x</p></noscript><style>y</style></head><body>A", ["A"]),
+])
+def test_unseen_elements_without_end_tag_do_not_hide_the_page(html, blocks):
+    page = page_text.parse_page(html)
+    assert [text for _, text in page.blocks] == blocks
+    assert len({len(x) for x in page[:4]}) == 1
+
+
 def test_all_names_of_an_element_count():
     names = " ".join(["wide"] * 60)
     article, menu = (page_text.parse_page(f"<div class='{names}' id={x}>A</div>").features[1] for x in ("article", "menu"))

@@ -27,6 +27,7 @@ BLOCK_TAGS = frozenset(
     "tfoot tr td th form fieldset blockquote pre figure figcaption address details summary dialog hgroup center menu".split())
 UNSEEN_TAGS = frozenset("script style noscript template head title svg math iframe object select textarea button canvas audio video".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+HEAD_TAGS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # An element that opens closes an open one of these kinds first.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SCOPES = frozenset("ul ol dl table html body".split())
@@ -60,14 +61,27 @@ def _text_features(size: int, link_tenths: int) -> tuple[int, ...]:
     return _bucket(f"size {size}", FEATURES), _bucket(f"links {link_tenths}", FEATURES)
 
 
+class Unseen(NamedTuple):
+    """An open element whose content is not shown."""
+
+    tag: str
+    # What the parser held before the first block element inside; None as long as there is none.
+    before: tuple[list[tuple[str, int]], int, int, list[str], int, bool, int] | None
+
+
 class PageParser(HTMLParser):
-    """Builds the node tree of a page; inline elements belong to their block of text."""
+    """Builds the node tree of a page; inline elements belong to their block of text.
+
+    An element that is not shown may lack its end tag, which only the rest of
+    the page tells. A block element inside is therefore read as if the unseen
+    one had ended before it, and taken back if the end tag comes after all.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.page = Page([-1], [_bucket("root", KINDS)], [()], [-1], [])
         self.open: list[tuple[str, int]] = [("", 0)]  # tag and node of the open block elements
-        self.unseen: list[str] = []
+        self.unseen: list[Unseen] = []
         self.text: list[str] = []
         self.link, self.link_size = False, 0
 
@@ -91,14 +105,43 @@ class PageParser(HTMLParser):
         del self.open[depth:]
         self.link = False
 
+    def _hidden(self) -> bool:
+        return bool(self.unseen) and self.unseen[-1].before is None
+
+    def _assume_end(self) -> None:
+        """Go on as if all unseen elements had ended."""
+        nodes, blocks, text = len(self.page.parent), len(self.page.blocks), self.text
+        before = list(self.open), nodes, blocks, text, len(text), self.link, self.link_size
+        for i in range(len(self.unseen) - 1, -1, -1):
+            if self.unseen[i].before:
+                break
+            self.unseen[i] = Unseen(self.unseen[i].tag, before)
+
+    def _end_unseen(self, at: int) -> None:
+        """Take back what was read since the unseen element `at` began."""
+        before = self.unseen[at].before
+        del self.unseen[at:]
+        if before:
+            self.open, nodes, blocks, self.text, pieces, self.link, self.link_size = before
+            for values in self.page[:4]:
+                del values[nodes:]
+            del self.page.blocks[blocks:], self.text[pieces:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.unseen and self.unseen[-1].tag == "head" and tag not in HEAD_TAGS:
+            self.unseen.pop()
+        if tag == "body":
+            self.unseen.clear()
         if tag in UNSEEN_TAGS:
-            self.unseen.append(tag)
-        elif self.unseen:
-            if tag == "body":  # the head was never closed
-                self.unseen.clear()
-                self.handle_starttag(tag, attrs)
-        elif tag == "br":
+            if tag in ("button", "select") and self.unseen and self.unseen[-1].tag == tag:  # they can't hold their own kind
+                self.unseen.pop()
+            self.unseen.append(Unseen(tag, None))
+            return
+        if self._hidden():
+            if tag not in BLOCK_TAGS:
+                return
+            self._assume_end()
+        if tag == "br":
             self.text.append(" ")
         elif tag == "hr":
             self.end_block()
@@ -120,19 +163,26 @@ class PageParser(HTMLParser):
             self.open.append((tag, self._node(tag, features(tag, names), label)))
 
     def handle_endtag(self, tag: str) -> None:
-        if self.unseen:
-            if tag in self.unseen:
-                del self.unseen[self.unseen.index(tag):]
+        if tag in UNSEEN_TAGS:
+            for at in range(len(self.unseen) - 1, -1, -1):
+                if self.unseen[at].tag == tag:
+                    self._end_unseen(at)
+                    return
         elif tag == "a":
-            self.link = False
+            self.link = self.link and self._hidden()
         elif tag in BLOCK_TAGS:
             for depth in range(len(self.open) - 1, 0, -1):
                 if self.open[depth][0] == tag:
+                    # unseen elements inside the one that ends have ended, too
+                    while self.unseen and (self._hidden() or self.unseen[-1].before[1] > self.open[depth][1]):
+                        self.unseen.pop()
                     self._close(depth)
                     return
 
     def handle_data(self, data: str) -> None:
-        if not self.unseen:
+        if self.unseen and self.unseen[-1].tag == "head" and data.strip():
+            self.unseen.pop()
+        if not self._hidden():
             self.text.append(data)
             self.link_size += len(data) if self.link else 0
 
