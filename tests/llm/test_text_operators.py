@@ -21,11 +21,12 @@ from tidewatch.llm.decontamination import find_benchmark_items, remove_contamina
 from tidewatch.llm.fixity import audit_replica
 from tidewatch.llm.jobs import tokenizer_file
 from tidewatch.llm.line_rules import clean_documents, judge_documents
-from tidewatch.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tidewatch.llm.near_duplicates import _spanning, drop_near_duplicates, near_duplicate_groups
 from tidewatch.llm.page_regions import labelled_pages
 from tidewatch.llm.preference import format_preferences
 from tidewatch.llm.simple8b import block_bounds, pack, unpack
 from tidewatch.llm.token_files import read_token_files, write_token_files
+from tidewatch.operators.graph import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -329,3 +330,24 @@ def test_columns_with_clashing_names_stay(spark):
 def test_tokenizer_folder_is_a_parameter():
     assert tokenizer_file("x", "/somewhere") == os.path.join("/somewhere", "x")
     assert pa.types.is_struct(licence_scan.ARROW_RESULT)
+
+
+def test_large_group_of_edited_copies_needs_few_links(spark):
+    """Made-up texts: 1,000 copies of one text in one host, one word of each replaced, form one group and count as one document."""
+    rng = random.Random(5)
+    lines = [" ".join(rng.choices(VOCABULARY, k=25)) for _ in range(6)]
+    texts = []
+    for i in range(1000):
+        copy = [line.split() for line in lines]
+        copy[rng.randrange(6)][rng.randrange(25)] = f"edit{i}"
+        texts.append("\n".join(" ".join(words) for words in copy))
+    docs = spark.createDataFrame([(i, t, "one") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    assert {r.component_id for r in near_duplicate_groups(docs).collect()} == {0}
+    assert judge_documents(docs).where("kept AND size(host_lines) = 0").count() == 1000
+
+    # each copy is linked with the same 30 hubs
+    links = spark.createDataFrame([(i, -h) for i in range(1, 1001) for h in range(1, 31)], "src long, dst long")
+    fewer = _spanning(links)
+    assert fewer.count() == 1000 + 29
+    ends = fewer.selectExpr("src AS node").union(fewer.selectExpr("dst AS node")).distinct()
+    assert {r.component for r in connected_components(ends, fewer).collect()} == {-30}

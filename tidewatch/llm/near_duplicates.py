@@ -141,8 +141,22 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         100 * both >= percent * (F.size("_a") + F.size("_b") - both)).select("src", "dst")
 
 
+def _spanning(links: DataFrame) -> DataFrame:
+    """Fewer links (src, dst) with the same components as the confirmed links (src, hub).
+
+    A copy in a large group is linked to a hub in each of its bands. It keeps
+    the link to the smallest one, which is linked with the others once for the
+    whole group. The hubs of a node are at most as many as the bands.
+    """
+    hubs = links.groupBy("src").agg(F.sort_array(F.collect_set("dst")).alias("hubs"))
+    first = F.col("hubs")[0]
+    kept = F.array_append(F.transform(F.slice("hubs", 2, COORDINATES), lambda hub: F.struct(first.alias("src"), hub.alias("dst"))),
+                          F.struct(F.col("src"), first.alias("dst")))
+    return hubs.select(F.explode(kept).alias("link")).select("link.src", "link.dst").distinct()
+
+
 def _links_between(members: DataFrame, nodes: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Links between nodes that share a band but lie in different components."""
+    """One link for each two components that nodes sharing a band connect."""
     labelled = members.join(components, "node", "left").select(
         "key", "band", "node", F.coalesce("component", "node").alias("component"))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where(
@@ -164,7 +178,9 @@ def _links_between(members: DataFrame, nodes: DataFrame, sets: DataFrame, compon
         & (F.array_position(shared, True) == F.col("a.band") + 1)  # only in the first band that the two share
         & (100 * both >= percent * (F.col("a.n_shingles") + F.col("b.n_shingles") - both))
     )
-    return a.join(b, linked).select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"))
+    return a.join(b, linked).groupBy(
+        F.least("a.component", "b.component").alias("_low"), F.greatest("a.component", "b.component").alias("_high")).agg(
+        F.min(F.struct(F.col("a.node").alias("src"), F.col("b.node").alias("dst"))).alias("link")).select("link.src", "link.dst")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80,
@@ -202,8 +218,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sets = materialize(texts.mapInArrow(_full_sets(shingle_words), "node binary, shingles array<long>").dropDuplicates(
         ["node"]), "shingle-sets")
 
-    links = materialize(_confirmed(members.where(F.col("node") != F.col("hub")).select(
-        F.least("node", "hub").alias("src"), F.greatest("node", "hub").alias("dst")).distinct(), sets, percent), "links")
+    links = materialize(_spanning(_confirmed(members.where(F.col("node") != F.col("hub")).select(
+        F.col("node").alias("src"), F.col("hub").alias("dst")).distinct(), sets, percent)), "links")
     components = _components(links)
     more = materialize(_links_between(members, nodes, sets, components, percent), "more-links")
     if not more.isEmpty():
