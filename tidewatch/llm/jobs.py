@@ -13,6 +13,7 @@ from tidewatch.llm.decontamination import find_benchmark_items
 from tidewatch.llm.language_id import fit_language_model, identify_languages
 from tidewatch.llm.licence_scan import joined_labels, licence_scanner
 from tidewatch.llm.line_rules import judge_documents
+from tidewatch.llm.markov import fit_markov_model, score_texts
 from tidewatch.llm.near_duplicates import near_duplicate_groups
 from tidewatch.llm.page_text import page_text_extractor
 from tidewatch.llm.token_files import read_token_files, write_token_files
@@ -97,3 +98,12 @@ def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
         joined_labels(F.col("f.phrase_labels")).alias("base_labels"),
         joined_labels(F.concat("f.phrase_labels", "f.spans.label")).alias("labels"),
         F.least(F.lit(1.0), F.coalesce(F.array_max("f.spans.share"), F.lit(0.0))).alias("score"))
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-probability of every document; a tenth of the documents, by a hash of their IDs, is held out from training."""
+    docs = _table(spark, source_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    model = fit_markov_model(docs.where(~held_out))
+    return score_texts(docs.select("doc_id", held_out.alias("held_out"), "text"), model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
