@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tidewatch.operators.merge import insert_missing, update_where, upsert
+from tidewatch.operators.merge import give_unique_keys, has_unique, insert_missing, update_where, upsert
 from tidewatch.operators.star import dim_customer_scd2
 
 
@@ -54,10 +54,14 @@ def test_scd2_versions_on_rating_change_only(spark):
     assert {r.customer_key for r in first.collect()} <= set(keys)
 
 
-def test_surrogate_keys_are_stable_and_checked(spark):
-    from tidewatch.operators.merge import with_surrogate_key
-
-    df = spark.createDataFrame([("a",), ("b",), (None,), ("",)], "k string")
-    first = {r.k: r.key for r in with_surrogate_key(df, ["k"], "key").collect()}
-    again = {r.k: r.key for r in with_surrogate_key(df, ["k"], "key").collect()}
-    assert first == again and len(set(first.values())) == 4
+def test_rows_given_the_same_key_get_keys_of_their_own(spark):
+    """Made-up clash: five rows share key 7, one of them held it before; two more share key 9."""
+    prev = spark.createDataFrame([(7, "c"), (8, "h")], "key long, k string")
+    table = spark.createDataFrame(
+        [(7, "a"), (7, "b"), (7, "c"), (7, None), (7, ""), (8, "h"), (9, "x"), (9, "y"), (1, "z")], "key long, k string")
+    assert not has_unique(table, "key")
+    first = {r.k: r.key for r in give_unique_keys(table, "key", ["k"], prev).collect()}
+    again = {r.k: r.key for r in give_unique_keys(table, "key", ["k"], prev).collect()}
+    assert first == again and len(first) == 9 and len(set(first.values())) == 9
+    assert (first["c"], first["h"], first["x"], first["z"]) == (7, 8, 9, 1)
+    assert has_unique(give_unique_keys(table, "key", ["k"], None), "key")

@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.functions.keys import surrogate_key
+from tidewatch.sources.storage import materialize
+
 
 def _key_match(left: DataFrame, right: DataFrame, keys: list[str]):
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
@@ -64,12 +67,30 @@ def update_where(target: DataFrame, matches: DataFrame, keys: list[str], values:
     return joined.select(*cols)
 
 
-def with_surrogate_key(df: DataFrame, cols: list[str], name: str) -> DataFrame:
-    """Add a stable 60-bit key hashed from the natural key columns, failing if two natural keys collide."""
-    from tidewatch.functions.keys import surrogate_key
+def has_unique(df: DataFrame, key: str) -> bool:
+    """Whether no value of a column occurs twice."""
+    return df.groupBy(key).count().where(F.col("count") > 1).isEmpty()
+
 
-    keyed = df.withColumn(name, surrogate_key(*cols))
-    clash = (keyed.select(name, *cols).distinct().groupBy(name).count().where(F.col("count") > 1).limit(1).collect())
-    if clash:
-        raise ValueError(f"surrogate key {name} collides for {clash[0][name]}")
-    return keyed
+def give_unique_keys(table: DataFrame, key: str, natural: list[str], prev: DataFrame | None) -> DataFrame:
+    """The same rows, each with a surrogate key of its own.
+
+    Of rows that share a key, the one that `prev` holds under it keeps it, else
+    the first by natural key. The others get keys hashed with the number of
+    the attempt, until none is given twice; the written table keeps them for
+    later runs. Rows that repeat a natural key count as different rows.
+    """
+    held = (prev if prev is not None else table.limit(0)).select(
+        F.col(key).alias("_key"), *(F.col(c).alias(f"_{c}") for c in natural), F.lit(True).alias("_held")).distinct()
+    same = reduce(lambda a, b: a & b, [table[c].eqNullSafe(held[f"_{c}"]) for c in natural], table[key] == held["_key"])
+    rows = table.join(held, same, "left").select(*table.columns, F.coalesce("_held", F.lit(False)).alias("_held"))
+    rows = rows.withColumn("_attempt", F.lit(0))
+    in_turn = Window.partitionBy(key).orderBy(F.desc("_held"), "_attempt", *natural)
+    while True:
+        rows = materialize(rows.withColumn("_turn", F.row_number().over(in_turn)), "keys")
+        if rows.where("_turn > 1").isEmpty():
+            return rows.select(*table.columns)
+        again = (F.col("_turn") > 1) & ~F.col("_held")
+        attempt = F.col("_attempt") + F.when(again, F.col("_turn") - 1).otherwise(0)
+        rows = rows.withColumn("_attempt", attempt).withColumn(
+            key, F.when(again, surrogate_key(*natural, "_attempt")).otherwise(F.col(key))).drop("_turn")

@@ -19,18 +19,21 @@ from pyspark.sql import functions as F
 
 from tidewatch.config import AS_OF, DISPOSITION_SEED
 from tidewatch.operators import cleanse, kpis, quality, rules, scoring, star
+from tidewatch.operators.merge import give_unique_keys, has_unique
 from tidewatch.session import checkpoint_root
 from tidewatch.sources.storage import TableStore, list_dir, path_exists
 from tidewatch.sources.tables import read_case_outcomes, read_feed_table
 
 INPUT_TABLES = ("raw_customer", "raw_account", "raw_transactions", "raw_watchlist", "raw_rule", "case_outcomes")
 
+MONITORING_SOURCES = ("functions", "operators", "plans", "sources")
+
 
 def _code_fingerprint() -> str:
-    """Digest of this package's sources, so tables written by other code are never reused."""
+    """Digest of the monitoring sources, so tables written by other code are never reused."""
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     h = hashlib.md5()
-    for folder, _, files in sorted(os.walk(root)):
+    for folder, _, files in sorted(w for part in MONITORING_SOURCES for w in os.walk(os.path.join(root, part))):
         for name in sorted(files):
             if name.endswith((".py", ".sql")):
                 with open(os.path.join(folder, name), "rb") as fh:
@@ -54,15 +57,28 @@ def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
     return h.hexdigest()[:16]
 
 
-HISTORY_SCHEMA = "run_dir string, input_key string, as_of date, finished_at timestamp"
+HISTORY_SCHEMA = "run_dir string, source_dir string, input_key string, as_of date, finished_at timestamp"
+
+
+def delivery_date(source_dir: str) -> dt.date | None:
+    """The date that names a feed folder, as in landing/2026-06-30, if one does."""
+    name = source_dir.rstrip("/").rsplit("/", 1)[-1]
+    try:
+        return dt.date.fromisoformat(name)
+    except ValueError:
+        return None
 
 
 def _history_path(spark: SparkSession, source_dir: str) -> str:
-    return f"{checkpoint_root(spark)}/tidewatch-history/{hashlib.md5(_absolute(source_dir).encode()).hexdigest()[:16]}"
+    """Where complete runs are listed: one list for all dated folders side by side, else one per folder."""
+    series = _absolute(source_dir)
+    if delivery_date(series):
+        series = series.rsplit("/", 1)[0]
+    return f"{checkpoint_root(spark)}/tidewatch-history/{hashlib.md5(series.encode()).hexdigest()[:16]}"
 
 
 def complete_runs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The runs over a feed folder of which every table was written."""
+    """The runs over a feed folder, or over the dated folders beside it, of which every table was written."""
     path = _history_path(spark, source_dir)
     if not path_exists(spark, path):
         return spark.createDataFrame([], HISTORY_SCHEMA)
@@ -70,18 +86,20 @@ def complete_runs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def previous_run(spark: SparkSession, source_dir: str, input_key: str) -> MonitoringRun | None:
-    """The last complete run over other contents of the same feed folder.
+    """The last complete run before this one: over an earlier dated folder, or over other contents of the same folder.
 
     A run repeated over the same contents thus has the same predecessor, and
     finds the tables that it has already written.
     """
-    latest = complete_runs(spark, source_dir).where(F.col("input_key") != input_key).orderBy(
-        F.desc("finished_at"), "run_dir").first()
+    earlier = complete_runs(spark, source_dir).where(F.col("input_key") != input_key)
+    if delivery_date(source_dir):
+        earlier = earlier.where(F.col("as_of") <= F.lit(delivery_date(source_dir)))
+    latest = earlier.orderBy(F.desc("as_of"), F.desc("finished_at"), "run_dir").first()
     if latest is None:
         return None
     if not path_exists(spark, latest["run_dir"]):
         raise FileNotFoundError(f"the tables of the previous run are missing: {latest['run_dir']}")
-    return MonitoringRun(spark, source_dir, run_dir=latest["run_dir"], as_of=latest["as_of"])
+    return MonitoringRun(spark, latest["source_dir"], run_dir=latest["run_dir"], as_of=latest["as_of"])
 
 
 class MonitoringRun:
@@ -105,6 +123,7 @@ class MonitoringRun:
             run_dir = f"{checkpoint_root(spark)}/tidewatch-runs/{key}"
         self.store = TableStore(spark, run_dir)
         self._run_ts = run_ts
+        self._dimensions: dict[str, DataFrame] = {}
 
     # The run's single time stamp, fixed when first needed and kept with the run.
     @cached_property
@@ -217,19 +236,30 @@ class MonitoringRun:
     def dim_date(self) -> DataFrame:
         return self._t("gold/dim_date", lambda: star.dim_date(self.spark, self.as_of, self._prev("dim_date")))
 
+    def _dimension(self, name: str, key: str, natural: list[str], build) -> DataFrame:
+        """A stored dimension; if a new row was given the key of another, a second version with a key for each row."""
+        if name not in self._dimensions:
+            table = self._t(f"gold/{name}", build)
+            if not has_unique(table, key):
+                prev = self._prev(name)
+                table = self._t(f"gold/{name}_rekeyed", lambda: give_unique_keys(table, key, natural, prev))
+            self._dimensions[name] = table
+        return self._dimensions[name]
+
     @property
     def dim_geography(self) -> DataFrame:
-        return self._t("gold/dim_geography", lambda: star.dim_geography(
+        return self._dimension("dim_geography", "geo_key", ["country"], lambda: star.dim_geography(
             self.transactions, self.high_risk_countries, self.watchlist, self._prev("dim_geography")))
 
     @property
     def dim_rule(self) -> DataFrame:
-        return self._t("gold/dim_rule", lambda: star.dim_rule(self.raw("raw_rule"), self._prev("dim_rule")))
+        return self._dimension("dim_rule", "rule_key", ["rule_id"],
+                               lambda: star.dim_rule(self.raw("raw_rule"), self._prev("dim_rule")))
 
     @property
     def dim_watchlist(self) -> DataFrame:
-        return self._t("gold/dim_watchlist",
-                       lambda: star.dim_watchlist(self.watchlist, self.dim_geography, self._prev("dim_watchlist")))
+        return self._dimension("dim_watchlist", "watchlist_key", ["entity_name_standardized", "country", "program"],
+                               lambda: star.dim_watchlist(self.watchlist, self.dim_geography, self._prev("dim_watchlist")))
 
     @property
     def excluded_watchlist_entities(self) -> DataFrame:
@@ -238,13 +268,13 @@ class MonitoringRun:
 
     @property
     def dim_customer(self) -> DataFrame:
-        return self._t("gold/dim_customer", lambda: star.dim_customer_scd2(
+        return self._dimension("dim_customer", "customer_key", ["customer_id", "effective_date"], lambda: star.dim_customer_scd2(
             self.customers, self.customer_base_risk, self.as_of, self._prev("dim_customer")))
 
     @property
     def dim_account(self) -> DataFrame:
-        return self._t("gold/dim_account",
-                       lambda: star.dim_account(self.ranked_accounts, self.dim_customer, self._prev("dim_account")))
+        return self._dimension("dim_account", "account_key", ["account_id"],
+                               lambda: star.dim_account(self.ranked_accounts, self.dim_customer, self._prev("dim_account")))
 
     @property
     def excluded_duplicate_accounts(self) -> DataFrame:
@@ -346,7 +376,8 @@ class MonitoringRun:
         """List this run as complete, once, so that the next one merges with it."""
         if complete_runs(self.spark, self.source_dir).where(F.col("run_dir") == self.store.root).isEmpty():
             self.spark.range(1).select(
-                F.lit(self.store.root).alias("run_dir"), F.lit(self.input_key).alias("input_key"),
+                F.lit(self.store.root).alias("run_dir"), F.lit(self.source_dir).alias("source_dir"),
+                F.lit(self.input_key).alias("input_key"),
                 F.lit(self.as_of).alias("as_of"), F.current_timestamp().alias("finished_at"),
             ).write.mode("append").parquet(_history_path(self.spark, self.source_dir))
 
@@ -367,8 +398,12 @@ _RUNS: dict[tuple, MonitoringRun] = {}
 
 
 def monitoring_run(spark: SparkSession, source_dir: str) -> MonitoringRun:
-    """The shared default run over `source_dir` (as of the monitoring date, default seed), after the last complete one."""
+    """The shared default run over `source_dir`, after the last complete one.
+
+    It is as of the date that names the folder, or else of the monitoring date.
+    """
     key, contents = (id(spark), source_dir.rstrip("/")), input_fingerprint(spark, source_dir)
     if key not in _RUNS or _RUNS[key].input_key != contents:
-        _RUNS[key] = MonitoringRun(spark, source_dir, prev=previous_run(spark, source_dir, contents))
+        _RUNS[key] = MonitoringRun(spark, source_dir, as_of=delivery_date(source_dir) or AS_OF,
+                                   prev=previous_run(spark, source_dir, contents))
     return _RUNS[key]
