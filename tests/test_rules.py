@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tidewatch.operators.cleanse import enrich_transactions, type_transactions
-from tidewatch.operators.rules import detect_rapid_movement, detect_structuring, rule_params
+from tidewatch.operators.rules import detect_rapid_movement, detect_structuring, rule_backtest, rule_params
 
 T0 = dt.datetime(2025, 3, 1)
 RAW_COLUMNS = ("transaction_id string, account_id string, counterparty_id string, counterparty_name string, "
@@ -117,3 +117,32 @@ def test_missing_threshold_fails(spark):
     p = rules(spark, ("C1", "ctr_threshold", '{"threshold":10000}'))
     with pytest.raises(Exception):
         p.collect()
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(row_strategy, min_size=5, max_size=25))
+def test_backtest_matches_brute_force(spark, draws):
+    """Made-up rules: one changed, one withdrawn, one new, one without a detector, and cases on some transactions."""
+    rows = [(f"T{i:03d}", a, d, amt, T0 + dt.timedelta(hours=h)) for i, (a, d, amt, h) in enumerate(draws)]
+    current = rules(spark, ("S1", "structuring", '{"min_amt":8000,"max_amt":9999,"window_hrs":72,"min_count":2}'),
+                    ("C1", "ctr_threshold", '{"min_amt":10000}'), ("X1", "unknown", "{}"))
+    proposed = rules(spark, ("S1", "structuring", '{"min_amt":7000,"max_amt":9999,"window_hrs":24,"min_count":2}'),
+                     ("R1", "rapid_movement", '{"window_days":3,"min_pct_outbound":0.9,"min_amt":10000}'), ("X1", "unknown", "{}"))
+    before = {("S1", a, t) for a, t, _ in brute_structuring(rows, Decimal(8000), Decimal(9999), 72, 2)}
+    before |= {("C1", r[1], r[0]) for r in rows if Decimal(r[3]) >= 10000}
+    after = {("S1", a, t) for a, t, _ in brute_structuring(rows, Decimal(7000), Decimal(9999), 24, 2)}
+    after |= {("R1", a, t) for a, t, _ in brute_rapid(rows, Decimal(10000), Decimal("0.9"), 3)}
+    cases = [(i, f"T{i % len(rows):03d}", ["SAR Filed", "false_positive", None][i % 3]) for i in range(30)] * 2
+    table = spark.createDataFrame([(i, t, d, T0) for i, t, d in cases],
+                                  "case_id long, transaction_id string, disposition string, opened_at timestamp")
+
+    def known(alerts, rule, outcome):
+        on = {t for r, _, t in alerts if r == rule}
+        return len({i for i, t, d in cases if t in on and (d or "").lower().replace(" ", "_") == outcome})
+
+    found = {r.rule_id: tuple(r)[1:] for r in rule_backtest(silver(spark, rows), current, proposed, table).collect()}
+    gained, lost = after - before, before - after
+    assert found == {rule: (*(sum(r == rule for r, _, _ in alerts) for alerts in (before, after, gained, lost)),
+                            known(gained, rule, "sar_filed"), known(lost, rule, "sar_filed"),
+                            known(gained, rule, "false_positive"), known(lost, rule, "false_positive"))
+                     for rule in ("S1", "C1", "R1", "X1")}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.config import CHANNELS, DIRECTIONS
 from tidewatch.functions.parsing import parse_amount, parse_timestamp
-from tidewatch.operators.common import bounded_broadcast, collect_config
+from tidewatch.operators.common import bounded_broadcast
 
 LOAD_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 CTR_AMOUNT = "10000.00"
@@ -214,7 +214,7 @@ def below_threshold_sample(txns: DataFrame, params: DataFrame, seed: int = 42, f
     only that bucket is ranked.
     """
     frames = []
-    for r in collect_config(params.where(F.col("rule_type").isin("ctr_threshold", "high_risk_country"))):
+    for r in params.where(F.col("rule_type").isin("ctr_threshold", "high_risk_country")).toLocalIterator():
         cond = (F.col("amount_usd") >= F.lit(r["min_amt"]) * F.lit(0.9).cast("decimal(2,1)")) & (
             F.col("amount_usd") < F.lit(r["min_amt"]))
         if r["rule_type"] == "high_risk_country":

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 # Largest lookup table that is shipped whole to every executor.
 MAX_BROADCAST_ROWS = 100_000
-# Largest configuration table whose rows are read on the driver to build plans.
-MAX_CONFIG_ROWS = 1_000
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -21,20 +19,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return df
 
 
-def collect_config(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> list:
-    """Rows of a configuration table (rules), refusing anything that is not small."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"configuration table has more than {max_rows} rows")
-    return rows
-
-
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a timestamp_ntz, independent of the session time zone."""
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
-def with_window_buckets(df: DataFrame, micros_col: str, width: int, bucket_col: str = "_bucket",
+def with_window_buckets(df: DataFrame, micros_col: str, width: int | Column, bucket_col: str = "_bucket",
                         owner_col: str = "_owner") -> DataFrame:
     """Copy each timed row into its own time bucket and, as context, into the next one.
 
@@ -42,9 +32,10 @@ def with_window_buckets(df: DataFrame, micros_col: str, width: int, bucket_col:
     (key, bucket) partition, so a busy key is split into many bounded window
     partitions instead of one task holding its whole history. Rows with a
     NULL time keep a single copy in a NULL bucket. Keep rows with `owner_col`
-    after the window to return to one row per input row.
+    after the window to return to one row per input row. A width given as a
+    column must be positive and the same within a window partition.
     """
-    if width <= 0:
+    if isinstance(width, int) and width <= 0:
         raise ValueError("window width must be positive")
     us = F.col(micros_col)
     own = F.floor(us / F.lit(width))
@@ -62,7 +53,7 @@ def with_window_buckets(df: DataFrame, micros_col: str, width: int, bucket_col:
     )
 
 
-def with_frame_turns(df: DataFrame, micros_col: str, width: int) -> DataFrame:
+def with_frame_turns(df: DataFrame, micros_col: str, width: int | Column) -> DataFrame:
     """Bucketed rows with `_turn`: when a row enters the frame or, for a context copy, when it has left it.
 
     Trailing frames then need running totals only, so their cost grows with

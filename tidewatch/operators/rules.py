@@ -2,23 +2,23 @@
 
 Each detector returns `(rule_id, account_id, transaction_id, alert_date, ...)`
 over silver transactions and evaluates every configured rule of its type on
-its own. Rule rows are configuration (a handful of rows), so their values are
-read on the driver and become literals: frame bounds must be literals, and
-literal thresholds reach the Parquet scan as pushed filters.
+its own. Thresholds are data: transactions are joined with the rules, so one plan
+evaluates any number of them.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.config import RULE_PARAM_KEYS
+from tidewatch.operators.cases import clean_cases
 from tidewatch.operators.common import (
     MICROS_PER_DAY,
     MICROS_PER_HOUR,
-    collect_config,
+    bounded_broadcast,
     earlier_min,
     epoch_micros,
     trailing_sum,
@@ -34,8 +34,6 @@ PARAM_TYPES = {
     "min_pct_outbound": "decimal(9,4)",
 }
 
-HIT_COLUMNS = ["rule_id", "account_id", "transaction_id", "alert_date"]
-
 
 def rule_params(raw_rule: DataFrame) -> DataFrame:
     """Typed thresholds per rule; a key its type reads but the JSON lacks fails the job."""
@@ -55,19 +53,19 @@ def rule_params(raw_rule: DataFrame) -> DataFrame:
     return raw_rule.select(*cols)
 
 
-def rules_of_type(params: DataFrame, rule_type: str) -> list:
-    return sorted(collect_config(params.where(F.col("rule_type") == rule_type)), key=lambda r: r["rule_id"])
-
+def rules_of_type(params: DataFrame, rule_type: str) -> DataFrame:
+    """The rules of one type, each a row to join transactions with; thresholds that no rule may have fail the job."""
+    thresholds = {key: F.col(key) for key in PARAM_TYPES}
+    for key in ("window_hrs", "window_days"):
+        thresholds[key] = F.when(F.col(key) <= 0, _refused(key)).otherwise(F.col(key))
+    thresholds["min_pct_outbound"] = F.when(F.col("min_pct_outbound") < 0, _refused("min_pct_outbound")).otherwise(
+        F.col("min_pct_outbound"))
+    rules = params.where(F.col("rule_type") == rule_type)
+    return bounded_broadcast(rules.select("rule_id", *(value.alias(key) for key, value in thresholds.items())))
 
-def _union(frames: list[DataFrame], empty: DataFrame) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames) if frames else empty
 
-
-def _empty_hits(txns: DataFrame, extra: dict[str, str]) -> DataFrame:
-    cols = [F.lit(None).cast("string").alias("rule_id"), F.col("account_id"), F.col("transaction_id"),
-            F.col("transaction_timestamp").alias("alert_date")]
-    cols += [F.lit(None).cast(t).alias(n) for n, t in extra.items()]
-    return txns.select(*cols).limit(0)
+def _refused(key: str) -> Column:
+    return F.raise_error(F.concat(F.lit(f"threshold '{key}' out of range: "), F.col(key).cast("string"))).cast(PARAM_TYPES[key])
 
 
 def detect_structuring(txns: DataFrame, params: DataFrame, direction: str = "debit") -> DataFrame:
@@ -78,29 +76,21 @@ def detect_structuring(txns: DataFrame, params: DataFrame, direction: str = "deb
     (ties by smallest transaction ID) is chosen by a map-side combined
     aggregate, not by ranking whole account partitions.
     """
-    out = []
-    for r in rules_of_type(params, "structuring"):
-        width = int(r["window_hrs"]) * MICROS_PER_HOUR
-        cand = txns.where(
-            (F.col("direction") == direction)
-            & F.col("transaction_timestamp").isNotNull()
-            & F.col("amount_usd").between(F.lit(r["min_amt"]), F.lit(r["max_amt"]))
-        ).select("account_id", "transaction_id", "transaction_timestamp",
-                 epoch_micros(F.col("transaction_timestamp")).alias("_us"))
-        hits = (
-            with_frame_turns(cand, "_us", width)
-            .withColumn("cluster_count", trailing_sum(F.lit(1), "account_id"))
-            .where(F.col("_owner") & (F.col("cluster_count") >= F.lit(int(r["min_count"]))))
-        )
-        latest = hits.groupBy("account_id").agg(
-            F.min(F.struct((-F.col("_us")).alias("k"), F.col("transaction_id").alias("t"),
-                           F.col("transaction_timestamp").alias("ts"), F.col("cluster_count").alias("c"))).alias("m")
-        )
-        out.append(latest.select(
-            F.lit(r["rule_id"]).alias("rule_id"), "account_id", F.col("m.t").alias("transaction_id"),
-            F.col("m.ts").alias("alert_date"), F.col("m.c").cast("long").alias("cluster_count"),
-        ))
-    return _union(out, _empty_hits(txns, {"cluster_count": "long"}))
+    debits = txns.where((F.col("direction") == direction) & F.col("transaction_timestamp").isNotNull()).select(
+        "account_id", "transaction_id", "transaction_timestamp", "amount_usd",
+        epoch_micros(F.col("transaction_timestamp")).alias("_us"))
+    candidates = debits.join(rules_of_type(params, "structuring"), F.col("amount_usd").between(F.col("min_amt"), F.col("max_amt")))
+    hits = (
+        with_frame_turns(candidates, "_us", F.col("window_hrs") * F.lit(MICROS_PER_HOUR))
+        .withColumn("cluster_count", trailing_sum(F.lit(1), "rule_id", "account_id"))
+        .where(F.col("_owner") & (F.col("cluster_count") >= F.col("min_count")))
+    )
+    latest = hits.groupBy("rule_id", "account_id").agg(
+        F.min(F.struct((-F.col("_us")).alias("k"), F.col("transaction_id").alias("t"),
+                       F.col("transaction_timestamp").alias("ts"), F.col("cluster_count").alias("c"))).alias("m")
+    )
+    return latest.select("rule_id", "account_id", F.col("m.t").alias("transaction_id"), F.col("m.ts").alias("alert_date"),
+                         F.col("m.c").cast("long").alias("cluster_count"))
 
 
 def detect_rapid_movement(txns: DataFrame, params: DataFrame) -> DataFrame:
@@ -112,56 +102,79 @@ def detect_rapid_movement(txns: DataFrame, params: DataFrame) -> DataFrame:
     smallest credit, which is also the pair's tie-break. The earliest hit per
     (rule, account) wins, then the smallest debit ID.
     """
-    out = []
-    for r in rules_of_type(params, "rapid_movement"):
-        pct = r["min_pct_outbound"]
-        if pct < 0:
-            raise ValueError(f"rule {r['rule_id']}: min_pct_outbound must not be negative")
-        width = int(r["window_days"]) * MICROS_PER_DAY
-        rows = txns.where(
-            F.col("transaction_timestamp").isNotNull()
-            & F.col("amount_usd").isNotNull()
-            & F.col("direction").isin("credit", "debit")
-        ).select("account_id", "transaction_id", "transaction_timestamp", "amount_usd", "direction",
-                 epoch_micros(F.col("transaction_timestamp")).alias("_us"))
-        credit = F.when((F.col("direction") == "credit") & (F.col("amount_usd") >= F.lit(r["min_amt"])), F.col("amount_usd"))
-        hits = (
-            with_frame_turns(rows, "_us", width)
-            .withColumn("_inbound", earlier_min(credit, "account_id"))
-            .where(F.col("_owner") & (F.col("direction") == "debit") & F.col("_inbound").isNotNull()
-                   & (F.col("amount_usd") >= F.lit(pct) * F.col("_inbound")))
-        )
-        earliest = hits.groupBy("account_id").agg(
-            F.min(F.struct(F.col("_us").alias("k"), F.col("transaction_id").alias("t"),
-                           F.col("_inbound").alias("i"), F.col("amount_usd").alias("o"),
-                           F.col("transaction_timestamp").alias("ts"))).alias("m")
-        )
-        out.append(earliest.select(
-            F.lit(r["rule_id"]).alias("rule_id"), "account_id", F.col("m.t").alias("transaction_id"),
-            F.col("m.ts").alias("alert_date"), F.col("m.i").cast("decimal(18,2)").alias("inbound_amount"),
-            F.col("m.o").cast("decimal(18,2)").alias("outbound_amount"),
-        ))
-    return _union(out, _empty_hits(txns, {"inbound_amount": "decimal(18,2)", "outbound_amount": "decimal(18,2)"}))
-
-
-def _amount_rule_hits(txns: DataFrame, params: DataFrame, rule_type: str, high_risk_only: bool) -> DataFrame:
-    out = []
-    for r in rules_of_type(params, rule_type):
-        cond = F.col("amount_usd") >= F.lit(r["min_amt"])
-        if high_risk_only:
-            cond = cond & F.col("is_high_risk_counterparty_country")
-        out.append(txns.where(cond).select(
-            F.lit(r["rule_id"]).alias("rule_id"), "account_id", "transaction_id",
-            F.col("transaction_timestamp").alias("alert_date"),
-        ))
-    return _union(out, _empty_hits(txns, {}))
+    rows = txns.where(
+        F.col("transaction_timestamp").isNotNull()
+        & F.col("amount_usd").isNotNull()
+        & F.col("direction").isin("credit", "debit")
+    ).select("account_id", "transaction_id", "transaction_timestamp", "amount_usd", "direction",
+             epoch_micros(F.col("transaction_timestamp")).alias("_us")).crossJoin(rules_of_type(params, "rapid_movement"))
+    credit = F.when((F.col("direction") == "credit") & (F.col("amount_usd") >= F.col("min_amt")), F.col("amount_usd"))
+    hits = (
+        with_frame_turns(rows, "_us", F.col("window_days") * F.lit(MICROS_PER_DAY))
+        .withColumn("_inbound", earlier_min(credit, "rule_id", "account_id"))
+        .where(F.col("_owner") & (F.col("direction") == "debit") & F.col("_inbound").isNotNull()
+               & (F.col("amount_usd") >= F.col("min_pct_outbound") * F.col("_inbound")))
+    )
+    earliest = hits.groupBy("rule_id", "account_id").agg(
+        F.min(F.struct(F.col("_us").alias("k"), F.col("transaction_id").alias("t"),
+                       F.col("_inbound").alias("i"), F.col("amount_usd").alias("o"),
+                       F.col("transaction_timestamp").alias("ts"))).alias("m")
+    )
+    return earliest.select(
+        "rule_id", "account_id", F.col("m.t").alias("transaction_id"), F.col("m.ts").alias("alert_date"),
+        F.col("m.i").cast("decimal(18,2)").alias("inbound_amount"), F.col("m.o").cast("decimal(18,2)").alias("outbound_amount"))
+
+
+def at_or_above(txns: DataFrame, params: DataFrame, rule_type: str) -> DataFrame:
+    """Each transaction beside each rule of a type whose min_amt it reaches."""
+    rules = rules_of_type(params, rule_type).select("rule_id", "min_amt")
+    return txns.join(rules, F.col("amount_usd") >= F.col("min_amt")).drop("min_amt")
+
+
+def _amount_hits(txns: DataFrame, params: DataFrame, rule_type: str) -> DataFrame:
+    return at_or_above(txns, params, rule_type).select(
+        "rule_id", "account_id", "transaction_id", F.col("transaction_timestamp").alias("alert_date"))
 
 
 def detect_high_risk_country(txns: DataFrame, params: DataFrame) -> DataFrame:
     """Every transaction at or above min_amt whose counterparty country is high-risk."""
-    return _amount_rule_hits(txns, params, "high_risk_country", high_risk_only=True)
+    return _amount_hits(txns.where("is_high_risk_counterparty_country"), params, "high_risk_country")
 
 
 def detect_ctr_threshold(txns: DataFrame, params: DataFrame) -> DataFrame:
     """Every transaction at or above the currency-transaction-report amount, any channel or direction."""
-    return _amount_rule_hits(txns, params, "ctr_threshold", high_risk_only=False)
+    return _amount_hits(txns, params, "ctr_threshold")
+
+
+def detect_all(txns: DataFrame, params: DataFrame) -> DataFrame:
+    """Distinct alerts (rule_id, account_id, transaction_id) of all four detectors."""
+    hits = (detect(txns, params) for detect in (
+        detect_structuring, detect_rapid_movement, detect_high_risk_country, detect_ctr_threshold))
+    return reduce(DataFrame.unionByName, (h.select("rule_id", "account_id", "transaction_id") for h in hits)).distinct()
+
+
+def rule_backtest(txns: DataFrame, current: DataFrame, proposed: DataFrame, cases: DataFrame) -> DataFrame:
+    """Alerts that a proposed rule configuration gains and loses per rule, and the known cases behind them.
+
+    `current` and `proposed` are thresholds as `rule_params` gives them, and
+    both are evaluated together. A case belongs to every alert on its
+    transaction, whichever rule raised it. Rules without alerts have zeros.
+    """
+    named = [params.withColumn("rule_id", F.struct(F.lit(new).alias("proposed"), "rule_id"))
+             for new, params in ((False, current), (True, proposed))]
+    alerts = detect_all(txns, named[0].unionByName(named[1])).groupBy(
+        F.col("rule_id.rule_id").alias("rule_id"), "account_id", "transaction_id").agg(
+        F.bool_or(~F.col("rule_id.proposed")).alias("_current"), F.bool_or("rule_id.proposed").alias("_proposed"))
+    changed = F.when(~F.col("_current"), "gained").when(~F.col("_proposed"), "lost")
+    volumes = alerts.groupBy("rule_id").agg(
+        F.count_if("_current").alias("current_alerts"), F.count_if("_proposed").alias("proposed_alerts"),
+        F.count_if(changed == "gained").alias("gained_alerts"), F.count_if(changed == "lost").alias("lost_alerts"))
+    outcomes = clean_cases(cases).where(F.col("disposition").isin("sar_filed", "false_positive")).select(
+        "transaction_id", "case_id", "disposition").distinct()
+    known = alerts.select("rule_id", "transaction_id", changed.alias("_changed")).where("_changed IS NOT NULL").join(
+        outcomes, "transaction_id").groupBy("rule_id").agg(*(
+            F.countDistinct(F.when((F.col("_changed") == change) & (F.col("disposition") == outcome), F.col("case_id")))
+            .alias(f"{change}_{name}_cases")
+            for outcome, name in (("sar_filed", "sar"), ("false_positive", "false_positive")) for change in ("gained", "lost")))
+    rules = current.select("rule_id").unionByName(proposed.select("rule_id")).distinct()
+    return rules.join(volumes, "rule_id", "left").join(known, "rule_id", "left").na.fill(0)

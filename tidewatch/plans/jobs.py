@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.operators import analytics, cases, cleanse, graph, models, quality, scoring
+from tidewatch.operators import analytics, cases, cleanse, graph, models, quality, rules, scoring
 from tidewatch.plans import incremental
 from tidewatch.plans.monitoring import monitoring_run
 from tidewatch.streaming import arrivals, landing
@@ -115,6 +115,13 @@ def detect_ctr_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
     return _run(spark, source_dir).ctr_hits
 
 
+def rule_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alerts gained and lost under the proposed rules, with the known cases behind them."""
+    run = _run(spark, source_dir)
+    proposed = rules.rule_params(run.raw("proposed_rule"))
+    return rules.rule_backtest(run.transactions, run.rule_params, proposed, run.case_outcomes)
+
+
 def customer_base_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Inherent risk score per resolved customer."""
     return _run(spark, source_dir).customer_base_risk

@@ -21,6 +21,9 @@ FEED_COLUMNS = {
     "raw_rule": ["rule_id", "rule_name", "rule_type", "threshold_params", "effective_date"],
     "raw_watchlist": ["watchlist_id", "entity_name", "entity_type", "country", "program", "list_date"],
 }
+# Corrections that the ledger sends later, and rules that are not in force yet, come in the same form.
+FEED_COLUMNS["raw_correction"] = FEED_COLUMNS["raw_transactions"]
+FEED_COLUMNS["proposed_rule"] = FEED_COLUMNS["raw_rule"]
 
 CASE_OUTCOME_COLUMNS = [
     "case_id", "rule_id", "transaction_id", "account_id", "opened_at", "disposition", "disposition_date",

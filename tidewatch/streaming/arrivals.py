@@ -22,7 +22,7 @@ from tidewatch.functions.country import standardize_country
 from tidewatch.functions.parsing import flag_unparseable, parse_amount, parse_timestamp
 from tidewatch.operators.analytics import parse_load_timestamp
 from tidewatch.operators.common import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros, with_window_buckets
-from tidewatch.operators.rules import rules_of_type
+from tidewatch.operators.rules import at_or_above, rules_of_type
 
 
 def arrivals(raw_txns: DataFrame) -> DataFrame:
@@ -77,13 +77,7 @@ def _first_arrival(rows: DataFrame, keys: list[str], cols: list[str]) -> DataFra
 
 def threshold_alerts(rows: DataFrame, params: DataFrame) -> DataFrame:
     """Per (threshold rule, transaction ID): the first arrival at or above the rule amount."""
-    out = None
-    for r in rules_of_type(params, "ctr_threshold"):
-        hits = rows.where(F.col("amount_usd") >= F.lit(r["min_amt"])).withColumn("rule_id", F.lit(r["rule_id"]))
-        out = hits if out is None else out.unionByName(hits)
-    if out is None:
-        out = rows.limit(0).withColumn("rule_id", F.lit(None).cast("string"))
-    first = _first_arrival(out, ["rule_id", "transaction_id"], ["amount_usd", "account_id"])
+    first = _first_arrival(at_or_above(rows, params, "ctr_threshold"), ["rule_id", "transaction_id"], ["amount_usd", "account_id"])
     return first.select("rule_id", "transaction_id", "account_id", "amount_usd",
                         F.col("transaction_timestamp").alias("alert_time"))
 
@@ -92,13 +86,7 @@ def high_risk_country_alerts(rows: DataFrame, params: DataFrame, countries: Data
     """Per (high-risk rule, transaction ID): the first arrival in a listed country at or above the amount."""
     listed = F.broadcast(countries.select(F.col("country").alias("counterparty_country_standardized")).distinct())
     flagged = rows.join(listed, "counterparty_country_standardized", "left_semi")
-    out = None
-    for r in rules_of_type(params, "high_risk_country"):
-        hits = flagged.where(F.col("amount_usd") >= F.lit(r["min_amt"])).withColumn("rule_id", F.lit(r["rule_id"]))
-        out = hits if out is None else out.unionByName(hits)
-    if out is None:
-        out = flagged.limit(0).withColumn("rule_id", F.lit(None).cast("string"))
-    first = _first_arrival(out, ["rule_id", "transaction_id"],
+    first = _first_arrival(at_or_above(flagged, params, "high_risk_country"), ["rule_id", "transaction_id"],
                            ["amount_usd", "account_id", "counterparty_country_standardized"])
     return first.select("rule_id", "transaction_id", "account_id", "counterparty_country_standardized", "amount_usd")
 
@@ -232,7 +220,7 @@ def streaming_rolling_velocity(rows: DataFrame, window_days: int = VELOCITY_WIND
 def streaming_structuring_alerts(rows: DataFrame, params: DataFrame) -> DataFrame:
     """Candidates at which the account's arrived structuring candidates in the window reach the rule count."""
     out = None
-    for r in rules_of_type(params, "structuring"):
+    for r in rules_of_type(params, "structuring").orderBy("rule_id").toLocalIterator():
         width = int(r["window_hrs"]) * MICROS_PER_HOUR
         kept = keep_on_time(rows, width)
         cand = kept.where((F.col("direction") == "debit")
