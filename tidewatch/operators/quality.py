@@ -13,7 +13,7 @@ import datetime as dt
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.config import ACCOUNT_TYPES, AS_OF, CHANNELS, COUNTRY_LEFTOVER_PATTERNS, DIRECTIONS, SLA_DAYS
@@ -135,8 +135,8 @@ def one_row(*aggs: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.crossJoin(b), aggs)
 
 
-def unroll(metrics: DataFrame, stage: str, checks: list[tuple], run_ts: dt.datetime) -> DataFrame:
-    """Turn (id, name, result, expected, actual) column specs over one metrics row into audit rows."""
+def unroll(metrics: DataFrame, stage: str, checks: list[tuple], run_ts: Column) -> DataFrame:
+    """Turn (id, name, result, expected, actual) column specs over the metrics row of each run into audit rows."""
     structs = [
         F.struct(
             F.lit(cid).alias("check_id"), F.lit(stage).alias("pipeline_stage"), F.lit(name).alias("check_name"),
@@ -146,9 +146,7 @@ def unroll(metrics: DataFrame, stage: str, checks: list[tuple], run_ts: dt.datet
         )
         for cid, name, result, expected, actual in checks
     ]
-    return metrics.select(F.inline(F.array(*structs))).withColumn(
-        "run_timestamp", F.lit(run_ts).cast("timestamp_ntz")
-    ).select(*AUDIT_COLUMNS)
+    return metrics.select(run_ts.alias("run_timestamp"), F.inline(F.array(*structs))).select(*AUDIT_COLUMNS)
 
 
 def c(name: str) -> Column:
@@ -157,15 +155,13 @@ def c(name: str) -> Column:
 
 # ----------------------------------------------------------------- gate 1
 
-def gate_bronze_to_silver(raw_customer: DataFrame, raw_account: DataFrame, raw_transactions: DataFrame,
-                          raw_watchlist: DataFrame, raw_rule: DataFrame, customers: DataFrame,
-                          entity_map: DataFrame, accounts: DataFrame, watchlist: DataFrame,
-                          countries: DataFrame, transactions: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """The 40 bronze-to-silver checks A1-A40."""
-    t = transactions
-    m = one_row(
+def _reference_metrics(raw_customer: DataFrame, raw_account: DataFrame, raw_watchlist: DataFrame, raw_rule: DataFrame,
+                       customers: DataFrame, entity_map: DataFrame, accounts: DataFrame, watchlist: DataFrame,
+                       countries: DataFrame) -> DataFrame:
+    """One row of counts over all feeds but the transactions."""
+    return one_row(
         rows(raw_customer, "raw_customer_n"), rows(raw_account, "raw_account_n"),
-        rows(raw_transactions, "raw_txn_n"), rows(raw_watchlist, "raw_watchlist_n"), rows(raw_rule, "raw_rule_n"),
+        rows(raw_watchlist, "raw_watchlist_n"), rows(raw_rule, "raw_rule_n"),
         customers.agg(
             F.count(F.lit(1)).alias("cust_n"),
             count_where(c("is_dob_unparseable")).alias("cust_dob_bad"),
@@ -186,29 +182,109 @@ def gate_bronze_to_silver(raw_customer: DataFrame, raw_account: DataFrame, raw_t
         watchlist.agg(F.count(F.lit(1)).alias("wl_n"),
                       count_where(leftover_country(c("country_standardized"))).alias("wl_leftover")),
         rows(countries, "hrc_n"),
+    )
+
+
+def _row_counts() -> list[Column]:
+    """Counts over silver transactions that add up from one part of the rows to the next."""
+    return [
+        F.count(F.lit(1)).alias("txn_n"),
+        count_where(c("is_amount_unparseable")).alias("txn_amt_bad"),
+        count_where(c("amount_usd").isNull() & ~c("is_amount_unparseable")).alias("txn_amt_null_unflagged"),
+        count_where(c("is_txn_timestamp_unparseable")).alias("txn_ts_bad"),
+        count_where(~c("channel").isin(*CHANNELS)).alias("txn_channel_bad"),
+        count_where(~c("direction").isin(*DIRECTIONS)).alias("txn_direction_bad"),
+        count_where(leftover_country(c("counterparty_country_standardized"))).alias("txn_leftover"),
+        count_where(c("amount_usd") < 0).alias("txn_negative"),
+        count_where(c("is_high_risk_counterparty_country")).alias("txn_high_risk"),
+    ]
+
+
+def gate_bronze_to_silver(raw_customer: DataFrame, raw_account: DataFrame, raw_transactions: DataFrame,
+                          raw_watchlist: DataFrame, raw_rule: DataFrame, customers: DataFrame,
+                          entity_map: DataFrame, accounts: DataFrame, watchlist: DataFrame,
+                          countries: DataFrame, transactions: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The 40 bronze-to-silver checks A1-A40."""
+    t = transactions
+    m = one_row(
+        _reference_metrics(raw_customer, raw_account, raw_watchlist, raw_rule, customers, entity_map, accounts, watchlist,
+                           countries),
+        rows(raw_transactions, "raw_txn_n"),
         t.agg(
-            F.count(F.lit(1)).alias("txn_n"),
-            count_where(c("is_amount_unparseable")).alias("txn_amt_bad"),
-            count_where(c("amount_usd").isNull() & ~c("is_amount_unparseable")).alias("txn_amt_null_unflagged"),
-            count_where(c("is_txn_timestamp_unparseable")).alias("txn_ts_bad"),
-            count_where(~c("channel").isin(*CHANNELS)).alias("txn_channel_bad"),
-            count_where(~c("direction").isin(*DIRECTIONS)).alias("txn_direction_bad"),
-            count_where(leftover_country(c("counterparty_country_standardized"))).alias("txn_leftover"),
-            count_where(c("amount_usd") < 0).alias("txn_negative"),
+            *_row_counts(),
             count_where(c("rolling_7day_txn_sum").isNull()).alias("txn_sum_null"),
             count_where(c("txn_count_velocity_7day").isNull()).alias("txn_count_null"),
             count_where(c("days_since_last_txn").isNull()).alias("txn_gap_null"),
             F.countDistinct("account_id").alias("txn_accounts"),
-            count_where(c("is_high_risk_counterparty_country")).alias("txn_high_risk"),
         ),
         repeated_keys(t, "transaction_id").select(c("n").alias("txn_dup_ids")),
         t.join(accounts.select("account_id").distinct(), "account_id", "left_anti")
         .agg(F.count(F.lit(1)).alias("txn_orphan_n")),
     )
+    return unroll(m, "bronze_to_silver", _bronze_to_silver_checks(), F.lit(run_ts).cast("timestamp_ntz"))
+
+
+def gate_history(raw_customer: DataFrame, raw_account: DataFrame, raw_watchlist: DataFrame, raw_rule: DataFrame,
+                 customers: DataFrame, entity_map: DataFrame, accounts: DataFrame, watchlist: DataFrame, countries: DataFrame,
+                 typed: DataFrame, run_dates: list[dt.date]) -> DataFrame:
+    """The checks A1-A40 as runs on several dates give them, from one pass over the transactions.
+
+    `typed` has typed transactions with the high-risk flag and load_date; a run
+    sees those loaded up to its date, and the other feeds whole. Every row
+    counts from the first run that sees it, so the counts of a run are running
+    totals. A key that repeats counts from the run that sees its second row. A
+    first transaction has no gap to the one before, nor has one without a time.
+    """
+    spark = typed.sparkSession
+    days = spark.createDataFrame([(d,) for d in sorted(run_dates)], "run_date date")
+    seen_by = reduce(lambda later, d: F.when(c("load_date") <= F.lit(d), F.lit(d)).otherwise(later),
+                     sorted(run_dates, reverse=True), F.lit(None).cast("date"))
+    t = typed.withColumn("run_date", seen_by).where(c("run_date").isNotNull())
+    timed = F.when(c("transaction_timestamp").isNotNull(), c("run_date"))
+    per_account = t.groupBy("account_id").agg(F.min("run_date").alias("_seen"), F.min(timed).alias("_timed"))
+    in_order = Window.partitionBy("transaction_id").orderBy("run_date")
+    repeats = t.groupBy("transaction_id", "run_date").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_so_far", F.sum("_n").over(in_order)).where((c("_so_far") > 1) & (c("_so_far") - c("_n") < 2))
+    known = accounts.select("account_id").distinct()
+    parts = [
+        t.groupBy("run_date").agg(*_row_counts(), count_where(c("transaction_timestamp").isNull()).alias("_untimed")),
+        per_account.groupBy(c("_seen").alias("run_date")).agg(F.count("account_id").alias("txn_accounts")),
+        per_account.where("_timed IS NOT NULL").groupBy(c("_timed").alias("run_date")).agg(F.count(F.lit(1)).alias("_firsts")),
+        repeats.groupBy("run_date").agg(F.count(F.lit(1)).alias("txn_dup_ids")),
+        t.join(known, "account_id", "left_anti").groupBy("run_date").agg(F.count(F.lit(1)).alias("txn_orphan_n")),
+    ]
+    new = reduce(lambda left, right: left.join(right, "run_date", "left"), parts, days)
+    until_now = Window.orderBy("run_date")  # one row per run
+    totals = new.select("run_date", *(F.sum(F.coalesce(x, F.lit(0))).over(until_now).alias(x) for x in new.columns[1:]))
+    metrics = totals.withColumns({
+        "raw_txn_n": c("txn_n"), "txn_gap_null": c("_untimed") + c("_firsts"), "txn_sum_null": F.lit(0), "txn_count_null": F.lit(0)})
+    fixed = _reference_metrics(raw_customer, raw_account, raw_watchlist, raw_rule, customers, entity_map, accounts, watchlist,
+                               countries)
+    return unroll(metrics.crossJoin(fixed), "bronze_to_silver", _bronze_to_silver_checks(), c("run_date").cast("timestamp_ntz"))
+
+
+def result_trends(log: DataFrame) -> DataFrame:
+    """Each logged check result beside the one of the run before, and how many runs it has lasted."""
+    runs = Window.partitionBy("check_name").orderBy("run_date")
+    rank = F.array_position(F.array(F.lit(PASS), F.lit(WARN), F.lit(FAIL)), c("check_result"))
+    results = log.select(F.to_date("run_timestamp").alias("run_date"), "check_name", "check_result", "actual_value", rank.alias("_rank"))
+    before = F.lag("_rank").over(runs)
+    compared = results.select(
+        "*", F.lag("check_result").over(runs).alias("previous_result"),
+        F.when(c("_rank") > before, "worse").when(c("_rank") < before, "better").when(before.isNotNull(), "same").alias("trend"))
+    state = F.count_if(F.coalesce(c("trend") != "same", F.lit(False))).over(runs)
+    lasting = Window.partitionBy("check_name", "_state").orderBy("run_date")
+    return compared.withColumn("_state", state).select(
+        "run_date", "check_name", "check_result", "actual_value", "previous_result", "trend",
+        F.row_number().over(lasting).alias("runs_in_state"))
+
+
+def _bronze_to_silver_checks() -> list[tuple]:
+    """(id, name, result, expected, actual) of each check over its metrics."""
     hr_pct = pct(c("txn_high_risk"), c("txn_n"))
     parse_note = "<= 1% PASS, <= 5% WARN"
     leftover_note = "0 unconsolidated US/UK spellings"
-    checks = [
+    return [
         ("A1", "bronze_raw_customer_not_empty", *check_not_empty(c("raw_customer_n"))),
         ("A2", "bronze_raw_account_not_empty", *check_not_empty(c("raw_account_n"))),
         ("A3", "bronze_raw_transactions_not_empty", *check_not_empty(c("raw_txn_n"))),
@@ -261,7 +337,6 @@ def gate_bronze_to_silver(raw_customer: DataFrame, raw_account: DataFrame, raw_t
          .otherwise(F.lit(WARN)),
          "strictly between 0% and 95%", hr_pct),
     ]
-    return unroll(m, "bronze_to_silver", checks, run_ts)
 
 
 # ----------------------------------------------------------------- gate 2
@@ -378,7 +453,7 @@ def gate_silver_to_gold(tables: dict[str, DataFrame], run_ts: dt.datetime, as_of
         ("B46", "fact_transactions_structuring_flag_fires", *check_fires(c("ft_struct"))),
         ("B47", "fact_transactions_rapid_movement_flag_fires", *check_fires(c("ft_rapid"))),
     ]
-    return unroll(m, "silver_to_gold", checks, run_ts)
+    return unroll(m, "silver_to_gold", checks, F.lit(run_ts).cast("timestamp_ntz"))
 
 
 def summarize_run(results: DataFrame) -> DataFrame:

@@ -8,14 +8,18 @@ result lazily.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import analytics, cases, cleanse, graph, models, quality, rules, scoring
+from tidewatch.operators.kpis import KPI_VIEWS
 from tidewatch.plans import incremental
 from tidewatch.plans.monitoring import monitoring_run
+from tidewatch.sources import catalog
+from tidewatch.sources.storage import path_exists
 from tidewatch.streaming import arrivals, landing
 from tidewatch.session import checkpoint_root
 
@@ -612,3 +616,42 @@ def incremental_silver_refresh(spark: SparkSession, source_dir: str) -> DataFram
 def account_alert_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts alerted by two or more distinct rules, for triage."""
     return analytics.account_alert_overlap(_run(spark, source_dir).alert_candidates)
+
+
+# ------------------------------------------------------- kept across sessions
+
+def gate_result_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Results of the bronze-to-silver checks at each of the last 18 month ends, read from one growing log."""
+    run = _run(spark, source_dir)
+    ends = [run.as_of.replace(day=1) - dt.timedelta(days=1)]
+    while len(ends) < 17:
+        ends.append(ends[-1].replace(day=1) - dt.timedelta(days=1))
+    log = f"{run.store.root}/audit/monthly_gate_log"
+    done = set()
+    if path_exists(spark, log):
+        done = {r[0] for r in spark.read.parquet(log).select(F.to_date("run_timestamp")).distinct().collect()}
+    missing = sorted({run.as_of, *ends} - done)
+    if missing:
+        typed = cleanse.flag_high_risk(
+            cleanse.type_transactions(run.raw("raw_transactions"), keep=["load_timestamp"]), run.high_risk_countries)
+        quality.gate_history(
+            run.raw("raw_customer"), run.raw("raw_account"), run.raw("raw_watchlist"), run.raw("raw_rule"), run.customers,
+            run.customer_entity_map, run.accounts, run.watchlist, run.high_risk_countries,
+            typed.withColumn("load_date", F.to_date(analytics.parse_load_timestamp(F.col("load_timestamp")))), missing,
+        ).write.mode("append").parquet(log)
+    return quality.result_trends(spark.read.parquet(log))
+
+
+def kpi_view_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the twelve KPI views and list what a new session finds at their location."""
+    run = _run(spark, source_dir)
+    location = f"{checkpoint_root(spark)}/tidewatch-views/{run.store.root.rsplit('/', 1)[-1]}"
+    catalog.publish_views(spark, location, {f"vw_{name}": run.kpi(name) for name in KPI_VIEWS})
+    return spark.createDataFrame(catalog.describe_views(spark.newSession(), location),
+                                 "view_name string, column_name string, position int, data_type string, row_count long")
+
+
+def alert_reopen_tracking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Closed alerts whose transaction amount was corrected after the decision."""
+    run = _run(spark, source_dir)
+    return cases.alert_reopen_tracking(run.case_outcomes, run.raw("raw_transactions"), run.raw("raw_correction"))
