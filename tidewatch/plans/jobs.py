@@ -21,6 +21,7 @@ from tidewatch.plans.monitoring import monitoring_run
 from tidewatch.sources import catalog
 from tidewatch.sources.storage import path_exists
 from tidewatch.streaming import arrivals, landing
+from tidewatch.streaming.batches import reduce_feed
 from tidewatch.session import checkpoint_root
 
 
@@ -533,20 +534,32 @@ def _arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return arrivals.arrivals(_run(spark, source_dir).raw("raw_transactions"))
 
 
+def _stream_root(spark: SparkSession, run, job: str) -> str:
+    """Where a streaming job keeps its progress; rules, accounts and lists stay those of the run."""
+    return f"{checkpoint_root(spark)}/tidewatch-streams/{run.store.root.rsplit('/', 1)[-1]}/{job}"
+
+
 def streaming_ctr_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Threshold alerts raised as batches land, each (rule, transaction) once."""
-    return arrivals.threshold_alerts(_arrivals(spark, source_dir), _run(spark, source_dir).rule_params)
+    run = _run(spark, source_dir)
+    found = reduce_feed(spark, source_dir, _stream_root(spark, run, "threshold_alerts"), {
+        "hits": lambda batch: arrivals.first_threshold_hits(arrivals.arrivals(batch), run.rule_params)})
+    return arrivals.threshold_alerts(found["hits"])
 
 
 def streaming_high_risk_country_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """High-risk counterparty alerts raised as batches land."""
     run = _run(spark, source_dir)
-    return arrivals.high_risk_country_alerts(_arrivals(spark, source_dir), run.rule_params, run.high_risk_countries)
+    found = reduce_feed(spark, source_dir, _stream_root(spark, run, "high_risk_country_alerts"), {
+        "hits": lambda batch: arrivals.first_high_risk_hits(arrivals.arrivals(batch), run.rule_params, run.high_risk_countries)})
+    return arrivals.high_risk_country_alerts(found["hits"])
 
 
 def streaming_transaction_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deduplicated transactions, later corrections replacing earlier versions."""
-    return arrivals.latest_versions(_run(spark, source_dir).raw("raw_transactions"))
+    run = _run(spark, source_dir)
+    found = reduce_feed(spark, source_dir, _stream_root(spark, run, "latest_versions"), {"versions": arrivals.last_versions})
+    return arrivals.latest_versions(found["versions"])
 
 
 def streaming_hourly_channel_volume(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -567,7 +580,10 @@ def streaming_structuring_alerts(spark: SparkSession, source_dir: str) -> DataFr
 def streaming_feed_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per arriving batch: rows and data defects."""
     run = _run(spark, source_dir)
-    return arrivals.feed_quality_counts(_arrivals(spark, source_dir), run.accounts)
+    found = reduce_feed(spark, source_dir, _stream_root(spark, run, "feed_quality"), {
+        "defects": lambda batch: arrivals.defect_counts(arrivals.arrivals(batch), run.accounts),
+        "first_dates": lambda batch: arrivals.first_load_dates(arrivals.arrivals(batch))})
+    return arrivals.feed_quality_counts(found["defects"], found["first_dates"])
 
 
 # ---------------------------------------------------------------- landing

@@ -1,13 +1,13 @@
-"""Arrival-ordered semantics of the streaming jobs, evaluated over a whole feed.
-
-The transaction feed arrives in load-time order and each load date is one
-micro-batch. A streaming job's watermark for a batch is the latest event time
-seen in earlier batches minus an allowed delay; rows older than it are late.
-Each function here computes what the streaming job has produced after all
-batches, in one distributed pass: batch order comes from the load date, and
-the watermark of every batch is a running maximum over the small table of
-load dates. The micro-batch jobs in `tidewatch.streaming.jobs` apply the same
-functions one batch at a time with their state.
+"""What the streaming jobs compute from arriving transactions.
+
+The feed arrives in load-time order. Alerts, latest versions and defect counts
+are reduced batch by batch; a batch's result merges with those of others in any
+order, so it doesn't matter how a stream divides the feed.
+
+Rolling windows and hourly volumes drop late rows, which depends on what had
+arrived before each load date. They are worked out over the whole feed: a load
+date's watermark is the latest event time of earlier load dates minus an
+allowed delay, a running maximum over the small table of load dates.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from tidewatch.config import CHANNELS, VELOCITY_WINDOW_DAYS
 from tidewatch.functions.country import standardize_country
 from tidewatch.functions.parsing import flag_unparseable, parse_amount, parse_timestamp
 from tidewatch.operators.analytics import parse_load_timestamp
-from tidewatch.operators.common import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros, with_window_buckets
+from tidewatch.operators.common import MICROS_PER_DAY, MICROS_PER_HOUR, bounded_broadcast, epoch_micros, with_window_buckets
 from tidewatch.operators.rules import at_or_above, rules_of_type
 
 
@@ -64,44 +64,57 @@ def keep_on_time(rows: DataFrame, delay_micros: int) -> DataFrame:
 
 
 def _first_arrival(rows: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    """The earliest-arriving row per key (ties by event time, then the remaining columns).
+    """`first`, the earliest-arriving row per key (ties by event time, then the remaining columns).
 
-    Rows whose load time could not be read count as the last arrivals.
+    Rows whose load time could not be read count as the last arrivals. Of the
+    firsts of several batches, the smallest is the first of them all.
     """
-    order = F.struct(F.col("load_time").isNull().alias("_late"), F.col("load_time").alias("_a"), F.col("transaction_timestamp").alias("_t"),
-                     *[F.col(c).alias(f"_{i}") for i, c in enumerate(cols)])
-    first = rows.groupBy(*keys).agg(F.min(order).alias("_f"))
-    return first.select(*keys, *[F.col(f"_f._{i}").alias(c) for i, c in enumerate(cols)],
-                        F.col("_f._t").alias("transaction_timestamp"))
+    order = F.struct(F.col("load_time").isNull().alias("late"), F.col("load_time").alias("arrived"),
+                     F.col("transaction_timestamp").alias("alert_time"), *cols)
+    return rows.groupBy(*keys).agg(F.min(order).alias("first"))
+
 
+ALERT_KEYS = ["rule_id", "transaction_id"]
 
-def threshold_alerts(rows: DataFrame, params: DataFrame) -> DataFrame:
+
+def first_threshold_hits(rows: DataFrame, params: DataFrame) -> DataFrame:
     """Per (threshold rule, transaction ID): the first arrival at or above the rule amount."""
-    first = _first_arrival(at_or_above(rows, params, "ctr_threshold"), ["rule_id", "transaction_id"], ["amount_usd", "account_id"])
-    return first.select("rule_id", "transaction_id", "account_id", "amount_usd",
-                        F.col("transaction_timestamp").alias("alert_time"))
+    return _first_arrival(at_or_above(rows, params, "ctr_threshold"), ALERT_KEYS, ["amount_usd", "account_id"])
+
 
+def threshold_alerts(hits: DataFrame) -> DataFrame:
+    """One alert per key from the first hits of one or more batches."""
+    return hits.groupBy(*ALERT_KEYS).agg(F.min("first").alias("first")).select(
+        *ALERT_KEYS, "first.account_id", "first.amount_usd", "first.alert_time")
 
-def high_risk_country_alerts(rows: DataFrame, params: DataFrame, countries: DataFrame) -> DataFrame:
+
+def first_high_risk_hits(rows: DataFrame, params: DataFrame, countries: DataFrame) -> DataFrame:
     """Per (high-risk rule, transaction ID): the first arrival in a listed country at or above the amount."""
-    listed = F.broadcast(countries.select(F.col("country").alias("counterparty_country_standardized")).distinct())
+    listed = bounded_broadcast(countries.select(F.col("country").alias("counterparty_country_standardized")).distinct())
     flagged = rows.join(listed, "counterparty_country_standardized", "left_semi")
-    first = _first_arrival(at_or_above(flagged, params, "high_risk_country"), ["rule_id", "transaction_id"],
-                           ["amount_usd", "account_id", "counterparty_country_standardized"])
-    return first.select("rule_id", "transaction_id", "account_id", "counterparty_country_standardized", "amount_usd")
+    return _first_arrival(at_or_above(flagged, params, "high_risk_country"), ALERT_KEYS,
+                          ["amount_usd", "account_id", "counterparty_country_standardized"])
+
 
+def high_risk_country_alerts(hits: DataFrame) -> DataFrame:
+    """One alert per key from the first hits of one or more batches."""
+    return hits.groupBy(*ALERT_KEYS).agg(F.min("first").alias("first")).select(
+        *ALERT_KEYS, "first.account_id", "first.counterparty_country_standardized", "first.amount_usd")
 
-def latest_versions(raw_txns: DataFrame) -> DataFrame:
-    """One row per transaction ID: the version with the latest load time (ties by content).
+
+def last_versions(raw_txns: DataFrame) -> DataFrame:
+    """`last`, the version with the latest load time of each transaction ID (ties by content).
 
     A version whose load time could not be read counts as the last arrival.
     """
-    cols = [c for c in raw_txns.columns]
     loaded = parse_load_timestamp(F.col("load_timestamp"))
-    order = F.struct(loaded.isNull().alias("_late"), loaded.alias("_a"),
-                     *[F.col(c).alias(f"_{i}") for i, c in enumerate(cols)])
-    last = raw_txns.groupBy("transaction_id").agg(F.max(order).alias("_l"))
-    return last.select(*[F.col(f"_l._{i}").alias(c) for i, c in enumerate(cols)])
+    order = F.struct(loaded.isNull().alias("late"), loaded.alias("arrived"), F.struct(*raw_txns.columns).alias("row"))
+    return raw_txns.groupBy("transaction_id").agg(F.max(order).alias("last"))
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """One row per transaction ID from the last versions of one or more batches."""
+    return versions.groupBy("transaction_id").agg(F.max("last").alias("last")).select("last.row.*")
 
 
 def hourly_channel_volume(rows: DataFrame, delay_micros: int = 2 * MICROS_PER_DAY) -> DataFrame:
@@ -114,24 +127,34 @@ def hourly_channel_volume(rows: DataFrame, delay_micros: int = 2 * MICROS_PER_DA
     )
 
 
-def feed_quality_counts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per batch: rows and defects (unparseable amount or time, unknown channel or account, repeated ID)."""
+DEFECTS = ["rows_loaded", "unparseable_amount", "unparseable_timestamp", "unknown_channel", "unknown_account"]
+
+
+def defect_counts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per load date: rows and defects (unparseable amount or time, unknown channel or account)."""
     known = accounts.select(F.col("account_id").alias("_known")).distinct()
-    first_seen = rows.groupBy("transaction_id").agg(F.min("load_date").alias("load_date")).groupBy("load_date").agg(
-        F.count(F.lit(1)).alias("_new_ids"))
     flagged = rows.join(known, rows["account_id"] == known["_known"], "left")
-    per_batch = flagged.groupBy("load_date").agg(
+    return flagged.groupBy("load_date").agg(
         F.count(F.lit(1)).alias("rows_loaded"),
         F.count_if(F.col("is_amount_unparseable")).alias("unparseable_amount"),
         F.count_if(F.col("is_txn_timestamp_unparseable")).alias("unparseable_timestamp"),
         F.count_if(F.col("channel").isNotNull() & ~F.col("channel").isin(*CHANNELS)).alias("unknown_channel"),
         F.count_if(F.col("_known").isNull()).alias("unknown_account"),
     )
-    first_seen = first_seen.withColumnRenamed("load_date", "_first_date")
-    joined = per_batch.join(first_seen, per_batch["load_date"].eqNullSafe(first_seen["_first_date"]), "left")
-    return joined.select(
-        "load_date", "rows_loaded", "unparseable_amount", "unparseable_timestamp", "unknown_channel",
-        "unknown_account", (F.col("rows_loaded") - F.coalesce("_new_ids", F.lit(0))).alias("repeated_id"))
+
+
+def first_load_dates(rows: DataFrame) -> DataFrame:
+    """The load date on which each transaction ID first came."""
+    return rows.groupBy("transaction_id").agg(F.min("load_date").alias("load_date"))
+
+
+def feed_quality_counts(defects: DataFrame, first_dates: DataFrame) -> DataFrame:
+    """Per load date, from the counts and first dates of one or more batches: rows, defects and rows that repeat an ID."""
+    per_date = defects.groupBy("load_date").agg(*(F.sum(c).alias(c) for c in DEFECTS))
+    new = first_dates.groupBy("transaction_id").agg(F.min("load_date").alias("_first_date")).groupBy("_first_date").agg(
+        F.count(F.lit(1)).alias("_new_ids"))
+    joined = per_date.join(new, per_date["load_date"].eqNullSafe(new["_first_date"]), "left")
+    return joined.select("load_date", *DEFECTS, (F.col("rows_loaded") - F.coalesce("_new_ids", F.lit(0))).alias("repeated_id"))
 
 
 # ------------------------------------------------ arrival-constrained windows

@@ -30,13 +30,14 @@ def feed_schema(feed: str) -> StructType:
     return StructType([StructField(c, StringType()) for c in FEED_COLUMNS[feed]])
 
 
-def feed_stream(spark: SparkSession, landing_dir: str, feed: str, file_format: str = "parquet") -> DataFrame:
+def feed_stream(spark: SparkSession, landing_dir: str, feed: str, file_format: str = "parquet",
+                files_per_batch: int = 1000) -> DataFrame:
     """Stream of a feed's files in `landing_dir`, bound by name.
 
     An entry named `<feed>*.<format>` is a file or a folder of part files. Files
     count as new by name, however old their modification time is.
     """
-    return (spark.readStream.option("maxFileAge", ANY_AGE)
+    return (spark.readStream.option("maxFileAge", ANY_AGE).option("maxFilesPerTrigger", files_per_batch)
             .schema(feed_schema(feed)).format(file_format).load(f"{landing_dir}/{feed}*.{file_format}"))
 
 
