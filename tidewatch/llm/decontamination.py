@@ -3,7 +3,11 @@
 The items are a query set that is small beside the corpus. They are searched in
 blocks of bounded size, each sent to all executors, so documents never move:
 
-1. every n-gram of an item is a seed, so one that an edit left intact is enough;
+1. the corpus is read once to count the pairs of neighbouring words of the items,
+   and each item's rarest pairs become its seeds. Every word that a copy adds,
+   replaces or leaves out costs a point and splits at most one pair, so a copy
+   that reaches the limit keeps a known number of pairs. The seeds are as many as
+   it takes for one of them to be among these;
 2. a passage around seeds is set aside if too few of its words are the item's to
    reach the limit, which no alignment could change;
 3. the item is aligned with each passage left, which also finds copies with
@@ -24,9 +28,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tidewatch.llm.licence_scan import word_keys
 from tidewatch.llm.words import mix, text_runs, windows
 
-SEED_WORDS = 3
+SEED_WORDS = 2
 # Share of an item's words that must match, less one for each word replaced, added or left out.
 MIN_SCORE = 0.4
+# It takes so many points at least, as any text may share two words with a short item.
+MIN_POINTS = 3
 # Items are searched in blocks of at most this many characters.
 BLOCK_CHARS = 16_000_000
 ALIGN_CELLS = 2_000_000
@@ -44,6 +50,11 @@ class Items(NamedTuple):
     own: np.ndarray  # keys of each item's words, sorted
 
 
+def _needed(size: np.ndarray, min_score: float) -> np.ndarray:
+    """Points that a copy of an item of `size` words must reach."""
+    return np.maximum(np.ceil(min_score * size - 1e-9).astype(np.int64), MIN_POINTS)
+
+
 def _own_words(words: np.ndarray, item: np.ndarray) -> np.ndarray:
     """Keys that tell in which item a word stands."""
     return mix(words + mix(item.astype(np.uint64) + np.uint64(1)))
@@ -56,6 +67,8 @@ def _items(ids: list, texts: list[str]) -> Items:
         key, first = word_keys(run)
         for i in range(len(run)):
             own = key[first[i] : first[i + 1]]
+            if len(own) < MIN_POINTS:
+                own = own[:0]
             grams, place = windows(own, np.array([0, len(own)]), SEED_WORDS)
             keys.append(grams)
             item.append(np.full(len(grams), len(words)))
@@ -68,6 +81,40 @@ def _items(ids: list, texts: list[str]) -> Items:
     return Items(ids, words, seeds, np.append(first, len(flat)), item[order], at[order], own)
 
 
+def _count_seeds(spark: SparkSession, rows: DataFrame, items: Items) -> np.ndarray:
+    """How often each n-gram of the items occurs in the corpus."""
+    shared = spark.sparkContext.broadcast(items.seeds)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        np.seterr(over="ignore")
+        index, n = SeedIndex(shared.value), np.zeros(len(shared.value), np.int64)
+        for batch in batches:
+            for _, run in text_runs(batch["_text"]):
+                _, seed = index.find(windows(*word_keys(run), SEED_WORDS)[0])
+                n += np.bincount(seed, minlength=len(n))
+        seen = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(n[seen])], ["seed", "n"])
+
+    n = np.zeros(len(items.seeds), np.int64)
+    for r in rows.select("_text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect():
+        n[r["seed"]] = r["n"]
+    return n
+
+
+def rarest_seeds(items: Items, counts: np.ndarray, min_score: float) -> Items:
+    """The items with so many of their rarest n-grams that every copy of at least `min_score` keeps one of them."""
+    seed = np.repeat(np.arange(len(items.seeds)), np.diff(items.first))
+    order = np.lexsort((items.at, counts[seed], items.item))
+    size = np.array([len(w) for w in items.words])
+    start = np.searchsorted(items.item[order], np.arange(len(size)))
+    rank = np.arange(len(order)) - start[items.item[order]]
+    # a copy of s points has at least s - 1 of its item's size - 1 pairs
+    seeds = size - 1 - (_needed(size, min_score) - 1) + 1
+    kept = np.sort(order[rank < seeds[items.item[order]]])
+    used, first = np.unique(seed[kept], return_index=True)
+    return items._replace(seeds=items.seeds[used], first=np.append(first, len(kept)), item=items.item[kept], at=items.at[kept])
+
+
 class SeedIndex:
     """Finds seeds among many n-grams; most are turned away by one look at a bit table."""
 
@@ -145,7 +192,7 @@ def _passages(items: Items, own: SeedIndex, size: np.ndarray, keys: np.ndarray,
         width = (high - low)[part]
         hit, _ = own.find(_own_words(keys[_ranges(low[part], width)], np.repeat(item[part], width)))
         known = np.bincount(np.repeat(np.arange(len(part)), width)[hit], minlength=len(part))
-        enough[part] = known >= min_score * size[item[part]]
+        enough[part] = known >= _needed(size[item[part]], min_score)
     return np.stack([text, item, low, high])[:, enough]
 
 
@@ -173,7 +220,7 @@ def find_in_run(items: Items, index: SeedIndex, own: SeedIndex, keys: np.ndarray
         wanted = [items.words[i] for i in item[part]]
         passages = [keys[a:b] for a, b in zip(low[part], high[part], strict=True)]
         score, last = align(_padded(wanted, 1), _padded(passages, 2))
-        for n in np.flatnonzero(score >= min_score * size[item[part]]):
+        for n in np.flatnonzero(score >= _needed(size[item[part]], min_score)):
             head = passages[n][: last[n] + 1]
             _, back = align(wanted[n][None, ::-1], head[None, ::-1])
             key = int(text[part[n]]), int(item[part[n]])
@@ -212,6 +259,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
     wanted = items.select(item_id_col, item_text_col).where(F.col(item_text_col).isNotNull()).distinct()
     found = docs.sparkSession.createDataFrame([], schema)
     for block in _blocks(wanted):
+        block = rarest_seeds(block, _count_seeds(docs.sparkSession, rows, block), min_score)
         found = found.unionByName(rows.mapInArrow(_search(rows.sparkSession, block, to_arrow_type(types[1]), min_score), schema))
     return found.withColumnsRenamed({"_id": id_col, "_item": item_id_col})
 
