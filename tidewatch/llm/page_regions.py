@@ -38,6 +38,9 @@ OTHER = {
 }
 WORDS = "the river ran past a small town where people had lived for many years and worked with what it gave them".split()
 
+# Share of pages without an element of their own for the article.
+PLAIN_PAGES = 0.35
+
 
 def _sentence(rng: random.Random, least: int, most: int) -> str:
     return " ".join(rng.choices(WORDS, k=rng.randint(least, most))).capitalize() + "."
@@ -61,6 +64,15 @@ def _other(rng: random.Random, kind: str | None = None) -> str:
     return _element(rng.choice(OTHER[kind]), inner, False)
 
 
+def _plain_page(rng: random.Random, text: str) -> str:
+    """A page whose article stands in the body itself, or in an element whose name says nothing."""
+    if rng.random() < 0.5:
+        text = f"<div class={''.join(rng.choices('abcdefghijklmnopqrstuvwxyz', k=6))}>{text}</div>"
+    before = "".join(_other(rng, rng.choice(["links", "short"])) for _ in range(rng.choice([0, 0, 1, 2])))
+    after = "".join(_other(rng) for _ in range(rng.choice([0, 0, 1, 2])))
+    return f"<html><body data-main=1>{before}{text}{after}</body></html>"
+
+
 def labelled_page(rng: random.Random) -> str:
     """One page; elements with data-main=1 hold the article, those with data-main=0 hold something else."""
     title = f"<h1>{_sentence(rng, 2, 12)}</h1>"
@@ -73,6 +85,8 @@ def labelled_page(rng: random.Random) -> str:
                                                     "<figure><figcaption>{}</figcaption></figure>"]).format(text))
         if rng.random() < 0.12:
             body.append(_other(rng))
+    if rng.random() < PLAIN_PAGES:
+        return _plain_page(rng, "".join(body[rng.randint(0, 1) : rng.randint(2, len(body))]))
     article = _element(rng.choice(ARTICLE), "".join(body), True)
     if rng.random() < 0.3:
         article = f"<div class={rng.choice(['container', 'wrapper', 'row', 'page', 'layout'])}>{article}{_other(rng)}</div>"
@@ -81,6 +95,6 @@ def labelled_page(rng: random.Random) -> str:
     return f"<html><body data-main=0>{before}{article}{after}</body></html>"
 
 
-def labelled_pages(count: int = 600, seed: int = 3) -> list[str]:
+def labelled_pages(count: int = 800, seed: int = 3) -> list[str]:
     rng = random.Random(seed)
     return [labelled_page(rng) for _ in range(count)]

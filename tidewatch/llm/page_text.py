@@ -31,6 +31,7 @@ HEAD_TAGS = frozenset("base basefont bgsound link meta noframes noscript script
 # An element that opens closes an open one of these kinds first.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SCOPES = frozenset("ul ol dl table html body".split())
+HIDDEN_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 FEATURES = 1 << 13
 KINDS = 64
 TEXT = "#text"
@@ -84,6 +85,7 @@ class PageParser(HTMLParser):
         self.unseen: list[Unseen] = []
         self.text: list[str] = []
         self.link, self.link_size = False, 0
+        self.hidden: set[int] = set()  # nodes whose text is not shown
 
     def _node(self, kind: str, features: tuple[int, ...], label: int) -> int:
         parent = self.open[-1][1]
@@ -95,7 +97,7 @@ class PageParser(HTMLParser):
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
-        if text:
+        if text and self.open[-1][1] not in self.hidden:
             features = _text_features(len(text).bit_length(), min(10, 10 * self.link_size // len(text)))
             self.page.blocks.append((self._node(TEXT, features, -1), text))
         self.text, self.link_size = [], 0
@@ -126,6 +128,7 @@ class PageParser(HTMLParser):
             for values in self.page[:4]:
                 del values[nodes:]
             del self.page.blocks[blocks:], self.text[pieces:]
+            self.hidden = {node for node in self.hidden if node < nodes}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.unseen and self.unseen[-1].tag == "head" and tag not in HEAD_TAGS:
@@ -160,7 +163,11 @@ class PageParser(HTMLParser):
             names = " ".join(found.get(k) or "" for k in ("class", "id", "role", "itemprop") if k in found)
             label = int(found["data-main"] or 0) if (found.get("data-main") or "") in ("0", "1") else -1
             features = _element_features if len(names) <= CACHED_CHARS else _element_features.__wrapped__
+            out_of_sight = self.open[-1][1] in self.hidden or tag not in ("html", "body") and (
+                "hidden" in found or HIDDEN_STYLE.search(found.get("style") or ""))
             self.open.append((tag, self._node(tag, features(tag, names), label)))
+            if out_of_sight:
+                self.hidden.add(self.open[-1][1])
 
     def handle_endtag(self, tag: str) -> None:
         if tag in UNSEEN_TAGS:
