@@ -25,6 +25,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, as the names of files read from it show it."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toUri().getRawPath()
+
+
 def list_dir(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """(name, length, modification time) of each entry in a folder; empty when absent."""
     fs, p = _fs(spark, path)
