@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("raw_customer", "raw_account", "raw_transactions", "raw_watchlist", "raw_rule", "case_outcomes")
+TABLES = ("raw_customer", "raw_account", "raw_transactions", "raw_watchlist", "raw_rule", "case_outcomes", "raw_correction")
 
 
 def duck_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:

@@ -14,12 +14,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.operators import analytics, cases, cleanse, graph, models, quality, rules, scoring
+from tidewatch.operators import activity, analytics, cases, cleanse, graph, models, quality, release, restatement, rules, scoring
 from tidewatch.operators.kpis import KPI_VIEWS
 from tidewatch.plans import incremental
 from tidewatch.plans.monitoring import monitoring_run
 from tidewatch.sources import catalog
-from tidewatch.sources.storage import path_exists
+from tidewatch.sources.storage import materialize, path_exists
 from tidewatch.streaming import arrivals, landing
 from tidewatch.streaming.batches import reduce_feed
 from tidewatch.session import checkpoint_root
@@ -577,6 +577,23 @@ def streaming_structuring_alerts(spark: SparkSession, source_dir: str) -> DataFr
     return arrivals.streaming_structuring_alerts(_arrivals(spark, source_dir), _run(spark, source_dir).rule_params)
 
 
+def streaming_activity_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each account's bursts of activity, kept current as batches arrive, late rows included."""
+    root = _stream_root(spark, _run(spark, source_dir), "activity_sessions")
+    found = reduce_feed(spark, source_dir, root, {"spans": activity.activity_spans})
+    return activity.activity_sessions(found["spans"])
+
+
+def rolling_30day_active_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """About how many accounts and counterparties were active in the 30 days up to each date, from stored daily summaries.
+
+    New files add to the summaries of their own days; the feed is not read again.
+    """
+    run = _run(spark, source_dir)
+    return activity.rolling_active_parties(run.store.table("summaries/active_days", lambda: activity.merge_days(
+        reduce_feed(spark, source_dir, _stream_root(spark, run, "active_days"), {"days": activity.day_summaries})["days"])))
+
+
 def streaming_feed_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per arriving batch: rows and data defects."""
     run = _run(spark, source_dir)
@@ -671,3 +688,24 @@ def alert_reopen_tracking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Closed alerts whose transaction amount was corrected after the decision."""
     run = _run(spark, source_dir)
     return cases.alert_reopen_tracking(run.case_outcomes, run.raw("raw_transactions"), run.raw("raw_correction"))
+
+
+def sar_filing_package(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The facts that a suspicious activity report needs, per subject."""
+    run = _run(spark, source_dir)
+    return cases.sar_filing_package(run.case_outcomes, run.raw("raw_transactions"), run.raw("raw_correction"),
+                                    run.ranked_accounts, run.customers)
+
+
+def restate_corrected_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver transactions restated after the ledger's corrections, written as a table of their own."""
+    run = _run(spark, source_dir)
+    return materialize(restatement.restate_transactions(
+        run.raw("raw_transactions"), run.raw("raw_correction"), run.high_risk_countries), "restated_transactions")
+
+
+def anonymized_transaction_release(spark: SparkSession, source_dir: str, secret_path: str) -> DataFrame:
+    """The transaction history without identities, written for analysts; IDs are keyed with the secret in a text file."""
+    run = _run(spark, source_dir)
+    return materialize(release.anonymize_transactions(
+        run.transactions, run.ranked_accounts, run.customers, release.read_secret(spark, secret_path)), "transaction_release")
