@@ -120,13 +120,14 @@ def test_risk_propagation_matches_dense_solve(spark, data_dir):
         assert abs(got[a] - r[index[a]]) < 2e-8
 
 
-def test_distributed_propagation_matches_local(spark, data_dir):
-    source = os.path.join(data_dir, "sf0.001")
-    raw = read_feed_table(spark, source, "raw_transactions")
-    sar = cases.clean_cases(spark.read.parquet(f"{source}/case_outcomes.parquet")).where(
-        F.col("disposition") == "sar_filed").select("account_id")
-    local = {r.account_id: r.network_risk for r in graph.risk_propagation_scores(raw, sar).collect()}
-    spread = {r.account_id: r.network_risk
-              for r in graph.risk_propagation_scores(raw, sar, local_edge_limit=0).collect()}
-    assert set(local) == set(spread)
-    assert max(abs(local[a] - spread[a]) for a in local) < 2e-8
+def test_risk_stays_within_connected_accounts(spark):
+    # Made-up payments: A and B share a counterparty, C and D another one, E has one of its own.
+    pairs = [("A", "p"), ("B", "p"), ("C", "q"), ("D", "q"), ("E", "r"), (None, "p"), ("A", None)]
+    txns = spark.createDataFrame(pairs, "account_id string, counterparty_id string")
+    seeds = spark.createDataFrame([("A",), ("A",), ("Z",)], "account_id string")
+    got = {r.account_id: r.network_risk for r in graph.risk_propagation_scores(txns, seeds).collect()}
+    # a = 0.15 * 1/2 + 0.85 * b and b = 0.85 * a
+    a = 0.075 / (1 - 0.85**2)
+    assert got == {"A": round(a, 8), "B": round(0.85 * a, 8), "C": 0.0, "D": 0.0, "E": 0.0}
+    assert {r.network_risk for r in graph.risk_propagation_scores(txns, seeds.limit(0)).collect()} == {0.0}
+    assert graph.risk_propagation_scores(txns.limit(0), seeds).count() == 0

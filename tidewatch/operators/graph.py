@@ -9,8 +9,6 @@ Iterations write their state as Parquet into the shared checkpoint folder, so th
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +20,6 @@ HUB_ACCOUNT_LIMIT = 50
 DAMPING = 0.85
 # Power-iteration steps composed into one written stage.
 STEPS_PER_STAGE = 4
-# Components with at most this many account-counterparty edges are solved in one task.
-LOCAL_EDGE_LIMIT = 5_000_000
 
 
 def _checkpointed(df: DataFrame, label: str = "graph") -> DataFrame:
@@ -106,109 +102,48 @@ def counterparty_account_network(raw_txns: DataFrame, hub_limit: int = HUB_ACCOU
         "network_counterparties")
 
 
-def _local_propagation_kernel(n_seeds: int, damping: float, tolerance: float):
-    """Per-component solver, built as a closure so it ships to Python workers by value."""
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Power iteration on one component's account-counterparty edges with numpy."""
-        a_idx, accounts = pd.factorize(pdf["account_id"])
-        c_idx, _ = pd.factorize(pdf["counterparty_id"])
-        seeded = pdf.groupby(a_idx)["_seed"].max().reindex(range(len(accounts))).to_numpy(float)
-        s = seeded / max(n_seeds, 1)
-        cp_degree = np.bincount(c_idx)
-        links = np.bincount(a_idx, minlength=len(accounts)).astype(float)
-        weight = np.bincount(a_idx, weights=cp_degree[c_idx] - 1.0, minlength=len(accounts))
-        r = (1 - damping) * s
-        while True:
-            x = np.divide(r, weight, out=np.zeros_like(r), where=weight > 0)
-            per_cp = np.bincount(c_idx, weights=x[a_idx])
-            inflow = np.bincount(a_idx, weights=per_cp[c_idx], minlength=len(accounts))
-            new = (1 - damping) * s + damping * (inflow - links * x)
-            delta = np.max(np.abs(new - r)) if len(new) else 0.0
-            r = new
-            if delta < tolerance:
-                return pd.DataFrame({"account_id": accounts.astype(str), "r": r})
-
-    return solve
-
-
 def risk_propagation_scores(raw_txns: DataFrame, sar_accounts: DataFrame, hub_limit: int = HUB_ACCOUNT_LIMIT,
-                            damping: float = DAMPING, tolerance: float = 1e-10,
-                            local_edge_limit: int = LOCAL_EDGE_LIMIT) -> DataFrame:
+                            damping: float = DAMPING, tolerance: float = 1e-9) -> DataFrame:
     """Personalized PageRank of known SAR accounts over accounts sharing counterparties.
 
     Fixed point of r = (1 - d) s + d P r, where P spreads an account's score
     over its links in proportion to w(a, b), the number of non-hub
-    counterparties they share. Scores of different connected components do
-    not interact, so each component whose edge count is at most
-    `local_edge_limit` is solved in one task with vectorized numpy; larger
-    components run the same iteration distributed over the edge list.
+    counterparties they share. Since w(a, b) sums over shared counterparties c,
+    each step needs only the account-counterparty edges: x(a) = r(a) / W(a),
+    S(c) = sum of x over c's accounts, and account b receives the sum over its
+    counterparties of S(c) - x(b).
+
+    Chebyshev's method weights each step with the scores two steps before. As
+    links are symmetric, this takes about a quarter of the plain steps. It stops
+    when the largest change of a step is below `tolerance`; the scores are then
+    right to the 8 decimals that they are rounded to.
     """
     edges = _checkpointed(account_counterparty_edges(raw_txns, hub_limit), "edges")
     seeds = sar_accounts.select("account_id").distinct().withColumn("_seed", F.lit(1.0))
-    n_seeds = seeds.count()
-    prefixed = edges.select(F.concat(F.lit("A|"), F.col("account_id")).alias("src"),
-                            F.concat(F.lit("C|"), F.col("counterparty_id")).alias("dst"))
-    nodes = prefixed.select(F.col("src").alias("node")).distinct()
-    comp = connected_components(nodes.unionByName(prefixed.select(F.col("dst").alias("node")).distinct()), prefixed)
-    account_comp = comp.where(F.col("node").startswith("A|")).select(
-        F.substring("node", 3, 1 << 20).alias("account_id"), "component")
-    edge_comp = _checkpointed(
-        edges.join(account_comp, "account_id").join(seeds, "account_id", "left")
-        .withColumn("_seed", F.coalesce(F.col("_seed"), F.lit(0.0))), "edge_components")
-    sizes = edge_comp.groupBy("component").agg(F.count(F.lit(1)).alias("_edges"))
-    small = sizes.where(F.col("_edges") <= local_edge_limit).select("component")
-    local = edge_comp.join(small, "component", "left_semi").groupBy("component").applyInPandas(
-        _local_propagation_kernel(n_seeds, damping, tolerance / 100), "account_id string, r double")
-    large_edges = edge_comp.join(small, "component", "left_anti")
-    if large_edges.limit(1).count() == 0:
-        return local.select("account_id", F.round("r", 8).alias("network_risk"))
-    distributed = _distributed_propagation(large_edges.select("account_id", "counterparty_id"),
-                                           large_edges.select("account_id", "_seed").distinct(), n_seeds, damping,
-                                           tolerance)
-    return local.unionByName(distributed).select("account_id", F.round("r", 8).alias("network_risk"))
-
-
-def _distributed_propagation(edges: DataFrame, seed_flags: DataFrame, n_seeds: int, damping: float,
-                             tolerance: float) -> DataFrame:
-    """The same iteration over an edge list too large for one task.
-
-    Using w(a, b) = sum over shared counterparties c, each step needs only
-    the account-counterparty edges: x(a) = r(a) / W(a), S(c) = sum of x over
-    c's accounts, and account b receives sum over its counterparties of
-    S(c) - x(b). Iteration stops when the largest change over one written
-    stage is below `tolerance`, well inside the 8 decimal places the scores
-    are rounded to.
-    """
-    cp_degree = edges.groupBy("counterparty_id").agg(F.count(F.lit(1)).alias("_deg"))
-    acct = (
-        edges.join(cp_degree, "counterparty_id")
-        .groupBy("account_id").agg(F.sum(F.col("_deg") - 1).alias("_w"), F.count(F.lit(1)).alias("_n"))
-    )
-    seeded = _checkpointed(acct.join(seed_flags, "account_id", "left").select(
-        "account_id", "_w", "_n", (F.coalesce(F.col("_seed"), F.lit(0.0)) / F.lit(float(max(n_seeds, 1)))).alias("_s")),
-        "seeded")
-    rank = _checkpointed(seeded.select("account_id", ((1 - damping) * F.col("_s")).alias("r")), "rank")
-
-    def step(r: DataFrame) -> DataFrame:
-        x = seeded.join(r, "account_id").select(
-            "account_id", "_s", "_n",
-            F.when(F.col("_w") > 0, F.col("r") / F.col("_w")).otherwise(F.lit(0.0)).alias("_x"))
-        s_cp = edges.join(x.select("account_id", "_x"), "account_id").groupBy("counterparty_id").agg(
-            F.sum("_x").alias("_S"))
-        inflow = edges.join(s_cp, "counterparty_id").groupBy("account_id").agg(F.sum("_S").alias("_in"))
-        return x.join(inflow, "account_id", "left").select(
-            "account_id",
-            ((1 - damping) * F.col("_s")
-             + damping * (F.coalesce(F.col("_in"), F.lit(0.0)) - F.col("_n") * F.col("_x"))).alias("r"))
-
+    n_seeds = max(seeds.count(), 1)
+    links = edges.groupBy("counterparty_id").agg((F.count(F.lit(1)) - 1).alias("_others"))
+    accounts = edges.join(links, "counterparty_id").groupBy("account_id").agg(
+        F.sum("_others").alias("_w"), F.count(F.lit(1)).alias("_n"))
+    accounts = _checkpointed(accounts.join(seeds, "account_id", "left").select(
+        "account_id", "_w", "_n", (F.coalesce("_seed", F.lit(0.0)) / n_seeds).alias("_s")), "accounts")
+    total = accounts.agg(F.sum("_w")).first()[0] or 1
+
+    def step(rank: DataFrame, weight: float) -> DataFrame:
+        x = rank.withColumn("_x", F.when(F.col("_w") > 0, F.col("r") / F.col("_w")).otherwise(0.0))
+        sums = edges.join(x.select("account_id", "_x"), "account_id").groupBy("counterparty_id").agg(F.sum("_x").alias("_sum"))
+        inflow = edges.join(sums, "counterparty_id").groupBy("account_id").agg(F.sum("_sum").alias("_in"))
+        new = (1 - damping) * F.col("_s") + damping * (F.col("_in") - F.col("_n") * F.col("_x"))
+        return x.join(inflow, "account_id").select(
+            "account_id", "_w", "_n", "_s", F.col("r").alias("_before"),
+            (weight * new + (1 - weight) * F.col("_before")).alias("r"))
+
+    rank = accounts.withColumns({"r": F.col("_w") / F.lit(float(total)), "_before": F.lit(0.0)})
+    weight = 1.0
     while True:
-        new = rank
         for _ in range(STEPS_PER_STAGE):
-            new = step(new)
-        new = _checkpointed(new, "rank")
-        delta = new.join(rank.withColumnRenamed("r", "_old"), "account_id").agg(
-            F.max(F.abs(F.col("r") - F.col("_old")))).collect()[0][0]
-        rank = new
-        if delta is None or delta < tolerance:
-            return rank
+            rank = step(rank, weight)
+            weight = 1 / (1 - damping**2 * (weight / 4 if weight > 1 else 0.5))
+        rank = _checkpointed(rank, "rank")
+        change = rank.agg(F.max(F.abs(F.col("r") - F.col("_before")))).first()[0]
+        if change is None or change < tolerance:
+            return rank.select("account_id", F.round("r", 8).alias("network_risk"))
