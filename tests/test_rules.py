@@ -146,3 +146,10 @@ def test_backtest_matches_brute_force(spark, draws):
                             known(gained, rule, "sar_filed"), known(lost, rule, "sar_filed"),
                             known(gained, rule, "false_positive"), known(lost, rule, "false_positive"))
                      for rule in ("S1", "C1", "R1", "X1")}
+
+
+def test_rapid_movement_leaves_small_payments_out_before_pairing(spark):
+    p = rules(spark, ("R1", "rapid_movement", '{"window_days":3,"min_pct_outbound":0.9,"min_amt":10000}'))
+    found = detect_rapid_movement(silver(spark, [("C1", "A", "credit", "10000", T0)]), p)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner" in plan and "Join Cross" not in plan
