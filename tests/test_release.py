@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewatch.operators.release import read_secret
-from tidewatch.operators.restatement import current_versions, restate_transactions
+from tidewatch.operators.restatement import VERSION_COLUMNS, current_versions, restate_transactions
 from tidewatch.plans.jobs import anonymized_transaction_release
 from tidewatch.plans.monitoring import monitoring_run
 from tidewatch.sources.tables import FEED_COLUMNS
@@ -72,3 +72,15 @@ def test_corrections_change_later_velocity(spark):
 def test_version_without_readable_amount_stays_if_it_is_the_only_one(spark):
     assert current_versions(feed(spark, ("T1", None, None, None))).first().version_count == 1
     assert current_versions(feed(spark)).count() == 0
+
+
+def test_versions_are_shuffled_as_whole_rows_once(spark):
+    plan = current_versions(feed(spark, ("T1", None, None, None)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_versions_that_differ_in_where_a_value_is_missing_are_counted_apart(spark):
+    columns = "transaction_id string, " + ", ".join(f"{c} string" for c in VERSION_COLUMNS if c != "transaction_id")
+    one, other = ({c: None for c in VERSION_COLUMNS} | {"transaction_id": "T1", c: "same"} for c in ("channel", "currency"))
+    rows = [tuple(r[c.split()[0]] for c in columns.split(", ")) for r in (one, other, other)]
+    assert current_versions(spark.createDataFrame(rows, columns)).first().version_count == 2
