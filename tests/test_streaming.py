@@ -92,3 +92,9 @@ def test_stopped_streams_go_on_without_loss_or_repeat(spark, data_dir):
     assert same(arrivals.threshold_alerts(found["hits"]), arrivals.threshold_alerts(arrivals.first_threshold_hits(rows, params)))
     assert same(arrivals.feed_quality_counts(found["defects"], found["first_dates"]),
                 arrivals.feed_quality_counts(arrivals.defect_counts(rows, accounts), arrivals.first_load_dates(rows)))
+
+
+def test_files_are_not_sorted_where_they_are_read(spark):
+    rows = spark.createDataFrame([("T1", "2026-01-01 00:00:00")], "transaction_id string, load_timestamp string")
+    plan = arrivals.last_versions(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]

@@ -106,15 +106,17 @@ def last_versions(raw_txns: DataFrame) -> DataFrame:
     """`last`, the version with the latest load time of each transaction ID (ties by content).
 
     A version whose load time could not be read counts as the last arrival.
+    Rows are dealt out before they are compared: nearly all IDs are different, so
+    combining them where they are read would only sort whole files in memory.
     """
     loaded = parse_load_timestamp(F.col("load_timestamp"))
     order = F.struct(loaded.isNull().alias("late"), loaded.alias("arrived"), F.struct(*raw_txns.columns).alias("row"))
-    return raw_txns.groupBy("transaction_id").agg(F.max(order).alias("last"))
+    return raw_txns.repartition("transaction_id").groupBy("transaction_id").agg(F.max(order).alias("last"))
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """One row per transaction ID from the last versions of one or more batches."""
-    return versions.groupBy("transaction_id").agg(F.max("last").alias("last")).select("last.row.*")
+    return versions.repartition("transaction_id").groupBy("transaction_id").agg(F.max("last").alias("last")).select("last.row.*")
 
 
 def hourly_channel_volume(rows: DataFrame, delay_micros: int = 2 * MICROS_PER_DAY) -> DataFrame:
