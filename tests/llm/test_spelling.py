@@ -10,11 +10,11 @@ from tidewatch.llm.spelling import WordIndex, letter_runs, spelling_variants
 LETTERS = "abcdeé"
 
 
-def one_edit(word: str) -> set[str]:
+def one_edit(word: str, letters: str = LETTERS) -> set[str]:
     """Every word that one inserted, deleted or replaced letter gives."""
     cuts = [(word[:i], word[i:]) for i in range(len(word) + 1)]
-    return ({a + b[1:] for a, b in cuts if b} | {a + c + b for a, b in cuts for c in LETTERS}
-            | {a + c + b[1:] for a, b in cuts if b for c in LETTERS}) - {word}
+    return ({a + b[1:] for a, b in cuts if b} | {a + c + b for a, b in cuts for c in letters}
+            | {a + c + b[1:] for a, b in cuts if b for c in letters}) - {word}
 
 
 def vocabulary(rng: random.Random, n: int) -> list[str]:
@@ -39,7 +39,7 @@ def expected(counts: Counter) -> dict:
     counts = {w: n for w, n in counts.items() if len(w) >= 7 and n >= 2}
     rows = {}
     for word, n in counts.items():
-        near = [v for v in one_edit(word) if v in counts]
+        near = [v for v in one_edit(word, LETTERS + "É") if v in counts]  # only A to Z are lower-cased
         form = min(near, key=lambda v: (-counts[v], v), default=None)
         if form and counts[form] < 10 * n:
             form = None
