@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tidewatch.operators.release import read_secret
+from tidewatch.operators.release import pseudonym, read_secret
 from tidewatch.operators.restatement import VERSION_COLUMNS, current_versions, restate_transactions
 from tidewatch.plans.jobs import anonymized_transaction_release
 from tidewatch.plans.monitoring import monitoring_run
@@ -43,6 +43,13 @@ def test_release_keeps_joins_and_hides_ids(spark, data_dir):
     assert refs.isdisjoint(r[0] for r in other.select("account_ref").distinct().collect())
 
 
+def test_release_takes_little_more_room_than_its_refs(spark):
+    ids = spark.range(20000).select(F.concat(F.lit("T"), "id").alias("id"), F.lit("made-up-secret-of-the-test-number-1").alias("_secret"))
+    refs = ids.select(pseudonym(F.col("id")).alias("ref"))
+    assert refs.distinct().count() == 20000
+    assert refs.agg(F.max(F.length("ref"))).first()[0] <= 32
+
+
 def test_secret_is_not_in_plans_and_must_be_long(spark):
     plan = read_secret(spark, secret_file("made-up-secret-of-the-test-number-1"))._jdf.queryExecution().toString()
     assert "made-up" not in plan

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_SECRET_LENGTH = 32
+# 128 bits keep the pseudonyms of any number of IDs apart, and a unique one per transaction is most of a release.
+PSEUDONYM_LENGTH = 32
 
 
 def read_secret(spark: SparkSession, path: str) -> DataFrame:
@@ -21,12 +23,12 @@ def read_secret(spark: SparkSession, path: str) -> DataFrame:
 
 
 def pseudonym(value: Column) -> Column:
-    """Keyed SHA-256 of an ID, in two passes so that no digest can be extended; needs the column `_secret`.
+    """Half of an ID's keyed SHA-256, in two passes so that no digest can be extended; needs the column `_secret`.
 
     An ID has one pseudonym wherever it stands, so all joins still work. NULL stays NULL.
     """
     inner = F.sha2(F.concat(F.col("_secret"), F.lit("|"), value), 256)
-    return F.sha2(F.concat(F.col("_secret"), F.lit("|"), inner), 256)
+    return F.left(F.sha2(F.concat(F.col("_secret"), F.lit("|"), inner), 256), F.lit(PSEUDONYM_LENGTH))
 
 
 def anonymize_transactions(txns: DataFrame, ranked_accounts: DataFrame, customers: DataFrame, secret: DataFrame) -> DataFrame:
