@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tidewatch.operators.merge import give_unique_keys, has_unique, insert_missing, update_where, upsert
-from tidewatch.operators.star import dim_customer_scd2
+from tidewatch.operators.star import dim_customer_scd2, fact_transactions
 
 
 def test_upsert_updates_listed_columns_and_inserts(spark):
@@ -65,3 +65,20 @@ def test_rows_given_the_same_key_get_keys_of_their_own(spark):
     assert first == again and len(first) == 9 and len(set(first.values())) == 9
     assert (first["c"], first["h"], first["x"], first["z"]) == (7, 8, 9, 1)
     assert has_unique(give_unique_keys(table, "key", ["k"], None), "key")
+
+
+def test_transaction_fact_merge_reads_and_shuffles_both_nights_once(spark):
+    day = dt.date(2025, 1, 1)
+    txns = spark.createDataFrame([("T1", 5), ("T2", 6), ("T2", 7)], "transaction_id string, amount_usd int").select(
+        "*", F.lit("A").alias("account_id"), F.lit("US").alias("counterparty_country_standardized"), F.lit(day).alias("transaction_date"),
+        F.lit("ACH").alias("channel"), F.lit("debit").alias("direction"))
+    accounts = spark.createDataFrame([("A", 1)], "account_id string, account_key long")
+    geo = spark.createDataFrame([(1, "US")], "geo_key long, country string")
+    calendar = spark.createDataFrame([(20250101, day)], "date_key int, full_date date")
+    none, hit = (spark.createDataFrame(ids, "transaction_id string") for ids in ([], [("T1",)]))
+    first = fact_transactions(txns.where("transaction_id = 'T1'"), accounts, geo, calendar, none, none)
+    second = fact_transactions(txns, accounts, geo, calendar, hit, none, first)
+    assert sorted((r.transaction_key, r.amount_usd, r.structuring_flag) for r in second.collect()) == [
+        ("T1", 5, True), ("T2", 6, False), ("T2", 7, False)]
+    plan = second._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1 and "LeftAnti" not in plan
