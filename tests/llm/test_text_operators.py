@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import language_filter
@@ -21,7 +22,7 @@ from tidewatch.llm.decontamination import find_benchmark_items, remove_contamina
 from tidewatch.llm.fixity import audit_replica
 from tidewatch.llm.jobs import tokenizer_file
 from tidewatch.llm.line_rules import clean_documents, judge_documents
-from tidewatch.llm.near_duplicates import _spanning, drop_near_duplicates, near_duplicate_groups
+from tidewatch.llm.near_duplicates import _spanning, _with_partner, drop_near_duplicates, likely_among, near_duplicate_groups
 from tidewatch.llm.page_regions import labelled_pages
 from tidewatch.llm.preference import format_preferences
 from tidewatch.llm.simple8b import block_bounds, pack, unpack
@@ -72,6 +73,23 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+def test_full_sets_go_only_where_a_partner_is(spark):
+    """Nodes 1 and 2 may be linked; 3 has another sketch, 4 another size, 5 is in the component of 1, 6 met 1 in an earlier band."""
+    bands, other = [7, 8], [6, 8]
+    rows = [(8, 1, 1, 1, 100, other, 0), (8, 1, 2, 2, 95, bands, 1), (8, 1, 3, 3, 100, [5, 8], -1), (8, 1, 4, 4, 10, [4, 8], 0),
+            (9, 1, 5, 1, 100, [3, 9], 0), (9, 1, 1, 1, 100, [2, 9], 0), (8, 1, 6, 6, 10, [4, 8], 0)]
+    placed = spark.createDataFrame(
+        [(*r[:-1], [r[-1]] * 4) for r in rows],
+        "key long, band int, node int, component int, n_shingles long, bands array<long>, sketch array<long>")
+    assert sorted((r.key, r.node) for r in _with_partner(placed, 80).collect()) == [(8, 1), (8, 2)]
+
+
+def test_wanted_rows_are_found_and_few_others(spark):
+    rows = spark.range(20000).select("id", F.xxhash64("id").alias("hash"))
+    found = {r.id for r in likely_among(rows, rows.where("id % 100 = 0"), "hash").collect()}
+    assert found >= set(range(0, 20000, 100)) and len(found) < 210
+
+
 def test_near_duplicates_of_odd_tables(spark):
     rows = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, None)], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in near_duplicate_groups(rows).collect()) == [
